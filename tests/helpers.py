@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from tests.conftest import LANDING
@@ -28,14 +30,23 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cell(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime.combine(v, datetime.time())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(v.tolist() if isinstance(v, np.ndarray) else v)
+    if isinstance(v, np.generic):
+        v = v.item()
+        if isinstance(v, float) and math.isnan(v):
+            return None
+        return v
     try:
         if pd.isna(v):
             return None

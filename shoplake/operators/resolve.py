@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.schemas import TableSpec
-from shoplake.sources.landing import SOURCE_FILE, VERSION
+from shoplake.sources.landing import COMMITTED_AT, SOURCE_FILE, VERSION
 
 REASON = "_reject_reason"
 
@@ -102,6 +102,23 @@ def resolve_keys(valid: DataFrame, spec: TableSpec) -> Resolution:
     return Resolution(current=current, rejected_batches=rejected)
 
 
+def batch_states(valid: DataFrame, spec: TableSpec) -> DataFrame:
+    """The row each key takes in every batch whose lines survive resolution.
+
+    Columns: the declared columns (typed), ``_commit_version`` and
+    ``_commit_timestamp``. A key's state after batch b is its row from the
+    newest surviving batch up to b, so these rows are exactly the points where
+    the key's current row can change.
+    """
+    row = _row_struct(spec)
+    per_batch = valid.groupBy(spec.key, VERSION).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi"),
+        F.max(COMMITTED_AT).alias(COMMITTED_AT),
+    )
+    return per_batch.filter(_survives(spec)).select("_lo.*", VERSION, COMMITTED_AT).select(
+        *spec.typed(), VERSION, COMMITTED_AT)
+
+
 def rows_of_batches(valid: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:
     """Landing rows belonging to the given (key, batch) pairs."""
     return valid.join(batches, [spec.key, VERSION], "left_semi")

@@ -23,6 +23,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shoplake.sources import fs
 
@@ -56,8 +57,10 @@ class Lake:
         pointers = self._pointers(layer, name)
         return int(pointers[-1].split(".")[0]) + 1 if pointers else 1
 
-    def _publish(self, layer: str, name: str, seq: int, snapshot: str | None, meta: dict) -> None:
-        body = json.dumps({"snapshot": snapshot, "meta": meta}, sort_keys=True)
+    def _publish(self, layer: str, name: str, seq: int, snapshot: str | None, meta: dict,
+                 schema: T.StructType | None = None) -> None:
+        body = json.dumps({"snapshot": snapshot, "meta": meta,
+                           "schema": schema.jsonValue() if schema is not None else None}, sort_keys=True)
         fs.write_text(self.spark, f"{self.table_dir(layer, name)}/{POINTER_DIR}/{seq:06d}.json", body)
 
     # -- reading -------------------------------------------------------
@@ -80,17 +83,39 @@ class Lake:
         path = self.snapshot_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{name} does not exist in {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        schema = self.pointer(layer, name).get("schema")
+        reader = self.spark.read.option("mergeSchema", "true")
+        if schema:
+            reader = reader.schema(T.StructType.fromJson(schema))
+        return reader.parquet(path)
 
     # -- writing -------------------------------------------------------
-    def overwrite(self, df: DataFrame, layer: str, name: str, meta: dict | None = None) -> DataFrame:
+    def overwrite(self, df: DataFrame, layer: str, name: str, meta: dict | None = None,
+                  partition_by: str | None = None) -> DataFrame:
         """Replace a table: write a new snapshot, then point to it. Returns the stored table."""
         seq = self._next_seq(layer, name)
         snapshot = f"snap-{seq:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.table_dir(layer, name)}/{snapshot}")
-        self._publish(layer, name, seq, snapshot, meta or {})
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.table_dir(layer, name)}/{snapshot}")
+        self._publish(layer, name, seq, snapshot, meta or {}, df.schema)
         return self.read(layer, name)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str) -> None:
+        """Write rows into their partitions, replacing only the partitions present in ``df``.
+
+        Writing the same partitions again (a retry after a stop) replaces them
+        instead of adding copies, which makes file-by-file loads exactly-once.
+        """
+        ptr = self.pointer(layer, name)
+        if ptr is None or ptr["snapshot"] is None:
+            self.overwrite(df, layer, name, partition_by=partition_by)
+            return
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(f"{self.table_dir(layer, name)}/{ptr['snapshot']}"))
+        self._widen_schema(layer, name, ptr, df.schema)
+
     def append(self, df: DataFrame, layer: str, name: str, meta: dict | None = None) -> None:
         """Append rows, creating the table on the first write. New columns are admitted."""
         ptr = self.pointer(layer, name)
@@ -98,10 +123,19 @@ class Lake:
             self.overwrite(df, layer, name, meta)
             return
         df.write.mode("append").parquet(f"{self.table_dir(layer, name)}/{ptr['snapshot']}")
-        if meta is not None:
-            merged = dict(ptr["meta"])
-            merged.update(meta)
-            self._publish(layer, name, self._next_seq(layer, name), ptr["snapshot"], merged)
+        self._widen_schema(layer, name, ptr, df.schema, meta)
+
+    def _widen_schema(self, layer: str, name: str, ptr: dict, schema: T.StructType,
+                      meta: dict | None = None) -> None:
+        """Record columns added by a write (schema evolution) and new metadata."""
+        old = T.StructType.fromJson(ptr["schema"]) if ptr.get("schema") else None
+        added = [f for f in schema.fields if old is not None and f.name not in old.fieldNames()]
+        if not added and meta is None:
+            return
+        merged_meta = dict(ptr["meta"])
+        merged_meta.update(meta or {})
+        widened = T.StructType(old.fields + added) if old is not None else None
+        self._publish(layer, name, self._next_seq(layer, name), ptr["snapshot"], merged_meta, widened)
 
     def set_meta(self, layer: str, name: str, meta: dict) -> None:
         """Record metadata (such as the last applied batch) with the current snapshot."""
@@ -110,7 +144,8 @@ class Lake:
             raise FileNotFoundError(f"table {layer}.{name} does not exist in {self.root}")
         merged = dict(ptr["meta"])
         merged.update(meta)
-        self._publish(layer, name, self._next_seq(layer, name), ptr["snapshot"], merged)
+        schema = T.StructType.fromJson(ptr["schema"]) if ptr.get("schema") else None
+        self._publish(layer, name, self._next_seq(layer, name), ptr["snapshot"], merged, schema)
 
     def drop(self, layer: str, name: str) -> None:
         """Forget a table's rows; the next append recreates it."""

@@ -13,11 +13,10 @@ The rules, applied to landing rows of any number of batches:
   from the newest batch where it survived.
 * ``keyless`` tables: lines identical in data and source file count once.
 
-Scale: both keyed rules use one aggregate per (key, batch) holding the
-count, the least and the greatest row as structs. That aggregate is
-combined map-side, so a key that holds a third of all rows collapses to one
-row per task before the shuffle and no group is ever collected. A second,
-much smaller aggregate per key picks the newest surviving batch.
+Scale: both keyed rules are hash aggregates combined map-side (distinct
+lines, then counts per key and batch, then the newest surviving batch per
+key) and one semi-join; a key that holds a third of all rows collapses
+before the shuffle and no group is ever collected into one task.
 """
 
 from __future__ import annotations
@@ -64,23 +63,21 @@ def split_valid(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def _row_struct(spec: TableSpec) -> Column:
-    return F.struct(*[F.col(c) for c in spec.column_names])
+def distinct_lines(valid: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per distinct line of a key in a batch, with its copies and commit time."""
+    return valid.groupBy(*spec.column_names, VERSION).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(COMMITTED_AT).alias(COMMITTED_AT))
 
 
-def _per_batch(valid: DataFrame, spec: TableSpec) -> DataFrame:
-    row = _row_struct(spec)
-    return valid.groupBy(spec.key, VERSION).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-    )
+def _per_batch(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    return lines.groupBy(spec.key, VERSION).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("_copies").alias("_rows"))
 
 
 def _survives(spec: TableSpec) -> Column:
     if spec.resolution == "unique_in_batch":
         return F.col("_rows") == F.lit(1)
-    return F.col("_lo").eqNullSafe(F.col("_hi"))
+    return F.col("_lines") == F.lit(1)
 
 
 @dataclass
@@ -90,14 +87,18 @@ class Resolution:
 
 
 def resolve_keys(valid: DataFrame, spec: TableSpec) -> Resolution:
-    """Pick each key's current row from validated landing rows."""
-    per_batch = _per_batch(valid, spec)
-    ok = per_batch.filter(_survives(spec))
-    current = (
-        ok.groupBy(spec.key)
-        .agg(F.max_by(F.col("_lo"), F.col(VERSION)).alias("_row"))
-        .select("_row.*")
-    )
+    """Pick each key's current row from validated landing rows.
+
+    Three hash aggregates and one semi-join: distinct lines per (key, batch),
+    line and row counts per (key, batch), and the newest surviving batch per
+    key. Every aggregate is combined map-side, so a key holding a large share
+    of the rows shrinks to a handful of rows before any shuffle; the semi-join
+    reuses the exchange of the distinct lines.
+    """
+    lines = distinct_lines(valid, spec)
+    per_batch = _per_batch(lines, spec)
+    chosen = per_batch.filter(_survives(spec)).groupBy(spec.key).agg(F.max(VERSION).alias(VERSION))
+    current = lines.join(chosen, [spec.key, VERSION], "left_semi").select(*spec.column_names)
     rejected = per_batch.filter(~_survives(spec)).select(spec.key, VERSION)
     return Resolution(current=current, rejected_batches=rejected)
 
@@ -110,13 +111,9 @@ def batch_states(valid: DataFrame, spec: TableSpec) -> DataFrame:
     newest surviving batch up to b, so these rows are exactly the points where
     the key's current row can change.
     """
-    row = _row_struct(spec)
-    per_batch = valid.groupBy(spec.key, VERSION).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi"),
-        F.max(COMMITTED_AT).alias(COMMITTED_AT),
-    )
-    return per_batch.filter(_survives(spec)).select("_lo.*", VERSION, COMMITTED_AT).select(
-        *spec.typed(), VERSION, COMMITTED_AT)
+    lines = distinct_lines(valid, spec)
+    ok = _per_batch(lines, spec).filter(_survives(spec)).select(spec.key, VERSION)
+    return lines.join(ok, [spec.key, VERSION], "left_semi").select(*spec.typed(), VERSION, COMMITTED_AT)
 
 
 def rows_of_batches(valid: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFrame:

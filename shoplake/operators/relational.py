@@ -1,0 +1,90 @@
+"""Small relational building blocks with the semantics the reports rely on.
+
+Most operators are plain DataFrame calls and are used directly in the
+plans; the ones here carry a rule worth naming: a left join whose extra
+condition applies to the right side only, best-rows-per-group with ties,
+percentages of two distinct counts, a divide that maps a zero divisor to a
+chosen value, and group sizes attached to every row.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shoplake.sources.landing import LOAD_COLUMNS
+
+CHANGE_COLUMNS = ("_change_type", "_commit_version", "_commit_timestamp")
+
+
+def project_alias(df: DataFrame, columns: dict[str, str | Column]) -> DataFrame:
+    """Choose, order and rename columns: ``{"out": "in" or Column}``."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
+
+
+def drop_change_columns(df: DataFrame) -> DataFrame:
+    """Remove the change-row metadata (type, batch, commit time) and load columns."""
+    return df.drop(*[c for c in set(CHANGE_COLUMNS) | set(LOAD_COLUMNS) if c in df.columns])
+
+
+def case_when(cond: Column, then, otherwise=None) -> Column:
+    """Conditional value; without ``otherwise`` a non-matching row gets NULL."""
+    expr = F.when(cond, then)
+    return expr if otherwise is None else expr.otherwise(otherwise)
+
+
+def join_left_composite(left: DataFrame, right: DataFrame, keys: list[str], right_condition: Column) -> DataFrame:
+    """Left join on several keys with an extra condition on the right side.
+
+    The condition filters the right side before the join (as if written in
+    ON), so left rows without a qualifying match are kept with NULLs.
+    """
+    return left.join(right.filter(right_condition), keys, "left")
+
+
+def join_anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """Left rows with no match; rows with a NULL key never match and are kept."""
+    return left.join(right, on, "left_anti")
+
+
+def conditional_sum(cond: Column, value: Column) -> Column:
+    """Sum of ``value`` where ``cond`` holds, 0 elsewhere."""
+    return F.sum(F.when(cond, value).otherwise(F.lit(0)))
+
+
+def distinct_ratio(a: str, b: str) -> Column:
+    """``count(DISTINCT a) * 100.0 / count(DISTINCT b)`` as a double."""
+    return F.count_distinct(a).cast("double") * F.lit(100.0) / F.count_distinct(b)
+
+
+def safe_divide(a: Column, b: Column, on_zero=None) -> Column:
+    """``a / b``; a zero divisor gives ``on_zero`` (NULL by default)."""
+    quotient = F.try_divide(a.cast("double"), b.cast("double"))
+    return quotient if on_zero is None else F.when(b == 0, F.lit(on_zero)).otherwise(quotient)
+
+
+def rank_in_group(df: DataFrame, keys: list[str], measure: str, out: str = "rank") -> DataFrame:
+    """Rank rows by ``measure`` (descending) within each key group; ties share a rank."""
+    return df.withColumn(out, F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(measure))))
+
+
+def top_per_group(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """The best rows per group by ``measure``, keeping every tie."""
+    return rank_in_group(df, keys, measure, "__rank").filter(F.col("__rank") == 1).drop("__rank")
+
+
+def count_over_partition(df: DataFrame, keys: list[str], out: str = "group_size") -> DataFrame:
+    """Attach the size of each row's key group, computed as an aggregate joined
+    back (NULL keys form their own group), so no group is gathered in one window."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+    renamed = sizes.select(*[F.col(k).alias(f"__g_{k}") for k in keys], out)
+    cond = reduce(lambda x, y: x & y, [df[k].eqNullSafe(renamed[f"__g_{k}"]) for k in keys])
+    return df.join(renamed, cond).drop(*[f"__g_{k}" for k in keys])
+
+
+def sql_over_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Expose a DataFrame under ``name`` and run Spark SQL over it."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(sql)

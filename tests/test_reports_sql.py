@@ -38,3 +38,24 @@ JOBS = {
 def test_job_matches_sql(spark, request, name, where):
     source = request.getfixturevalue(where)
     assert_same_rows(JOBS[name](spark, source), reference_sql.statement(name), source)
+
+
+MORE = {
+    "null_profile": profiling.null_profile_job,
+    "duplicate_row_count": profiling.duplicate_row_count_job,
+    "duplicate_keys": profiling.duplicate_keys_job,
+    "orphan_report": profiling.orphan_report_job,
+    "return_reason_summary": analytics.return_reason_summary_job,
+    "shared_email_accounts": analytics.shared_email_accounts_job,
+    "recent_orders_local_time": analytics.recent_orders_local_time_job,
+    "pincode_quality": analytics.pincode_quality_job,
+    "price_parse_failures": analytics.price_parse_failures_job,
+    "customers_as_of": incremental.customers_as_of_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_more_jobs_match_sql(spark, request, name, where):
+    source = request.getfixturevalue(where)
+    assert_same_rows(MORE[name](spark, source), reference_sql.statement(name), source)

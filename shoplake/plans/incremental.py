@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import changes as chg
 from shoplake.operators import quality
 from shoplake.operators.merge import classify_source, merge_accumulate, upsert
-from shoplake.operators.resolve import batch_states, split_valid
+from shoplake.operators.resolve import batch_states, build_current, split_valid
 from shoplake.plans.gold import REGIONAL_COLUMNS, regional_analysis
 from shoplake.plans.silver import SilverSet
 from shoplake.schemas import SILVER_SPECS
@@ -315,12 +315,13 @@ def apply_silver_changes(lake: Lake, read: Callable[[str], DataFrame], cutoff: s
     stats = []
     for name in tables:
         key = SILVER_SPECS[name].key
-        raw = changes.raw(name)
+        raw = changes.raw(name).persist()
         profile_changes(lake, name, raw)
-        build = changes.build(name)
+        build = build_current(raw, SILVER_SPECS[name])
         quarantine = lake.overwrite(build.quarantine, "quarantine", f"{name}_changes")
         target = lake.read("silver", name)
         source = lake.overwrite(build.table, "staging", f"{name}_changes")
+        raw.unpersist()
         split = classify_source(target, source, [key])
         lake.overwrite(upsert(target, source, [key]), "silver", name)
         tagged = (

@@ -113,10 +113,22 @@ def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFram
 
 
 def store_silver(lake: Lake, silver: SilverSet, name: str) -> DataFrame:
-    """Write one silver table and its quarantined rows; return the stored table."""
-    build = silver.build(name)
-    lake.overwrite(build.quarantine, "quarantine", name)
-    return lake.overwrite(build.table, "silver", name)
+    """Write one silver table and its quarantined rows; return the stored table.
+
+    The landing rows are persisted for the two writes (memory, spilling to
+    disk; recomputed from their source if an executor is lost).
+    """
+    if name in COPIED_TABLES:
+        build = silver.build(name)
+        lake.overwrite(build.quarantine, "quarantine", name)
+        return lake.overwrite(build.table, "silver", name)
+    raw = silver.raw(name).persist()
+    try:
+        build = build_current(raw, SILVER_SPECS[name])
+        lake.overwrite(build.quarantine, "quarantine", name)
+        return lake.overwrite(build.table, "silver", name)
+    finally:
+        raw.unpersist()
 
 
 def _silver_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -48,9 +48,3 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created itself in the current run."""
-    hpath, fs = _path_and_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)

@@ -253,7 +253,8 @@ def discount_depth_by_category(silver: SilverSet) -> DataFrame:
     """Products priced, mean and largest discount percent, products above list price."""
     p = silver.products().filter(
         F.col("Discounted_Price").isNotNull() & F.col("Actual_Price").isNotNull() & (F.col("Actual_Price") > 0))
-    pct = (F.col("Actual_Price") - F.col("Discounted_Price")).cast("double") * 100 / F.col("Actual_Price")
+    pct = (F.col("Actual_Price").cast("bigint") - F.col("Discounted_Price")).cast("double") * 100 \
+        / F.col("Actual_Price")
     return p.groupBy("Product_Category").agg(
         F.count(F.lit(1)).alias("products"), F.avg(pct).alias("avg_discount_pct"),
         F.max(pct).alias("max_discount_pct"),
@@ -272,7 +273,7 @@ def product_price_changes(raw_products: DataFrame) -> DataFrame:
                              F.row_number().over(w).alias("__n"))
     changed = withprev.filter((F.col("__n") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
     pct = F.when(F.col("old_price") != 0,
-                 (F.col("new_price") - F.col("old_price")).cast("double") * 100 / F.col("old_price"))
+                 (F.col("new_price").cast("bigint") - F.col("old_price")).cast("double") * 100 / F.col("old_price"))
     return changed.select("Product_ID", VERSION, "old_price", "new_price", pct.alias("change_pct"))
 
 

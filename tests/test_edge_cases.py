@@ -240,3 +240,13 @@ def test_change_rows_turn_before_into_after(spark):
     assert types == ["insert", "update_postimage", "update_preimage"]
     applied = sorted(tuple(r) for r in apply_changes(before, rows, "k").collect())
     assert applied == sorted(tuple(r) for r in after.collect())
+
+
+def test_vendor_with_only_unpriced_lines_gives_nulls_not_errors(spark):
+    s = silver(spark,
+               orders=[("O1", "C1", T0, T0, T1, T1, "SM1", "V1")],
+               order_items=[("I1", "O1", "P1", None)],
+               products=[product("P1", None)],
+               vendors=[("V1", "Shop")])
+    r = gold.vendor_analysis(s).collect()[0]
+    assert (r.TotalRevenue, r.AvgRevenuePerOrder, r.AvgProductRating) == (None, None, 0.0)

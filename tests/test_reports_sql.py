@@ -59,3 +59,7 @@ MORE = {
 def test_more_jobs_match_sql(spark, request, name, where):
     source = request.getfixturevalue(where)
     assert_same_rows(MORE[name](spark, source), reference_sql.statement(name), source)
+
+
+def test_regional_delta_matches_sql(spark, sf001):
+    assert_same_rows(incremental.regional_delta_job(spark, sf001), reference_sql.statement("regional_delta"), sf001)

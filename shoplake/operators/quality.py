@@ -18,30 +18,36 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column_name, null_count): NULLs per column, one scan.
+def null_profile(df: DataFrame, table_name: str, by: list[str] | None = None) -> DataFrame:
+    """(table_name, [by...], column_name, null_count): NULLs per column, one scan.
 
-    Empty or blank text is not NULL. An empty table gives NULL counts.
+    Empty or blank text is not NULL. An empty table gives NULL counts. With
+    ``by`` (for instance the batch column) the profile is per group.
     """
-    counts = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in df.columns])
-    return counts.unpivot([], df.columns, "column_name", "null_count").select(
-        F.lit(table_name).alias("table_name"), "column_name", F.col("null_count").cast("bigint")
+    by = by or []
+    cols = [c for c in df.columns if c not in by]
+    aggs = [F.sum(F.col(c).isNull().cast("long")).alias(c) for c in cols]
+    counts = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    return counts.unpivot(by, cols, "column_name", "null_count").select(
+        F.lit(table_name).alias("table_name"), *by, "column_name", F.col("null_count").cast("bigint")
     )
 
 
-def duplicate_row_count(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, total_rows, repeated_rows, surplus_copies) over whole rows.
+def duplicate_row_count(df: DataFrame, table_name: str, by: list[str] | None = None) -> DataFrame:
+    """(table_name, [by...], total_rows, repeated_rows, surplus_copies) over whole rows.
 
     Rows compare on every column with NULL equal to NULL. repeated_rows counts
     distinct rows seen twice or more; surplus_copies = total - distinct.
     """
+    by = by or []
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return per_row.agg(
+    grouped = per_row.groupBy(*by) if by else per_row
+    return grouped.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count_if(F.col("n") > 1).alias("repeated_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).select(
-        F.lit(table_name).alias("table_name"), "total_rows", "repeated_rows",
+        F.lit(table_name).alias("table_name"), *by, "total_rows", "repeated_rows",
         (F.col("total_rows") - F.col("distinct_rows")).alias("surplus_copies"),
     )
 
@@ -52,15 +58,18 @@ SUMMARY_SCHEMA = ("table_name", "column_name", "count", "mean", "stddev", "min_n
                   "min_text", "max_text")
 
 
-def summary_stats(df: DataFrame, table_name: str) -> DataFrame:
+def summary_stats(df: DataFrame, table_name: str, by: list[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max per numeric or text column.
 
     Dates, timestamps and booleans are skipped. Text min/max follow code point
     order (Spark compares UTF-8 bytes, which orders code points the same way).
     """
+    by = by or []
     entries: list[Column] = []
     aggs: list[Column] = []
     for f in df.schema.fields:
+        if f.name in by:
+            continue
         c = F.col(f.name)
         if isinstance(f.dataType, _NUMERIC):
             x = c.cast("double")
@@ -82,18 +91,19 @@ def summary_stats(df: DataFrame, table_name: str) -> DataFrame:
                 none.alias("mean"), none.alias("stddev"), none.alias("min_num"), none.alias("max_num"),
                 F.col(f"{f.name}__lo").alias("min_text"), F.col(f"{f.name}__hi").alias("max_text"),
             ))
-    one_row = df.agg(*aggs)
-    return one_row.select(F.explode(F.array(*entries)).alias("s")).select(
-        F.lit(table_name).alias("table_name"), "s.*"
+    per_group = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    return per_group.select(*by, F.explode(F.array(*entries)).alias("s")).select(
+        F.lit(table_name).alias("table_name"), *by, "s.*"
     )
 
 
-def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """(table_name, key_value, key_count) for keys on two or more rows; NULL is one group."""
+def duplicate_keys(df: DataFrame, key: str, table_name: str, by: list[str] | None = None) -> DataFrame:
+    """(table_name, [by...], key_value, key_count) for keys on two or more rows; NULL is one group."""
+    by = by or []
     return (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("key_count"))
+        df.groupBy(*by, key).agg(F.count(F.lit(1)).alias("key_count"))
         .filter(F.col("key_count") > 1)
-        .select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
+        .select(F.lit(table_name).alias("table_name"), *by, F.col(key).cast("string").alias("key_value"),
                 "key_count")
     )
 

@@ -294,13 +294,14 @@ def gold_merge_vs_rebuild_job(spark: SparkSession, source_dir: str) -> DataFrame
 # -- incremental silver --------------------------------------------------
 
 def profile_changes(lake: Lake, name: str, rows: DataFrame) -> None:
-    """Store the profile of a table's change rows: NULLs, repeated rows,
-    summary statistics and repeated keys."""
+    """Store the profile of each batch of a table's change rows: NULLs,
+    repeated rows, summary statistics and repeated keys, per commit version."""
     spec = SILVER_SPECS[name]
-    lake.overwrite(quality.null_profile(rows, spec.landing), "quality", f"{name}_change_nulls")
-    lake.overwrite(quality.duplicate_row_count(rows, spec.landing), "quality", f"{name}_change_duplicates")
-    lake.overwrite(quality.summary_stats(rows, spec.landing), "quality", f"{name}_change_summary")
-    lake.overwrite(quality.duplicate_keys(rows, spec.key, spec.landing), "quality", f"{name}_change_keys")
+    by = [VERSION]
+    lake.overwrite(quality.null_profile(rows, spec.landing, by), "quality", f"{name}_change_nulls")
+    lake.overwrite(quality.duplicate_row_count(rows, spec.landing, by), "quality", f"{name}_change_duplicates")
+    lake.overwrite(quality.summary_stats(rows, spec.landing, by), "quality", f"{name}_change_summary")
+    lake.overwrite(quality.duplicate_keys(rows, spec.key, spec.landing, by), "quality", f"{name}_change_keys")
 
 
 def apply_silver_changes(lake: Lake, read: Callable[[str], DataFrame], cutoff: str,

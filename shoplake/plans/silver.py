@@ -12,11 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators import quality
 from shoplake.operators.resolve import SilverBuild, build_current, conform_columns
 from shoplake.schemas import SILVER_SPECS
 from shoplake.session import ensure_utc, new_run_folder
 from shoplake.sources.lake import Lake
-from shoplake.sources.landing import Landing
+from shoplake.sources.landing import VERSION, Landing
 
 # Tables copied from their landing rows without per-key resolution: the two
 # fixed method lists.
@@ -138,6 +139,9 @@ def _silver_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     stored = store_silver(lake, silver, name)
     if name == "orders":
         lake.overwrite(orders_without_customer(stored, silver.customers()), "quality", "orders_without_customer")
+    if name == "order_items":
+        repeated = quality.duplicate_key_rows(silver.raw(name), [VERSION, "OrderItemID"])
+        lake.overwrite(repeated, "quality", "repeated_line_ids")
     return stored
 
 

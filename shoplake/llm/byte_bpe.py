@@ -5,8 +5,8 @@ bytes; of all neighbouring pieces whose concatenation has a rank, the pair with
 the lowest rank is merged (the leftmost one on ties) until none is left. The
 pieces' ranks are the ids. Decoding concatenates the pieces of the ids.
 
-Words repeat a lot, so each task keeps the ids of the words it has met, in a
-table of bounded size. A null or empty text has no ids.
+Words repeat a lot, so each worker keeps the ids of the words it has met, in
+a table of bounded size. A null or empty text has no ids.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import base64
 import hashlib
 import heapq
 import os
+from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -25,7 +26,7 @@ from shoplake.llm.text import map_text, read_documents
 #: How texts are split into words for the rank tables this module reads.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Most words whose ids a task keeps.
+#: Most words whose ids a worker keeps.
 KEPT_WORDS = 400_000
 
 #: Words from this many bytes on are merged with a heap.
@@ -94,7 +95,8 @@ class ByteBpe:
 
     def encode(self, text: str) -> list[int]:
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            # Frequent words are among those met first.
+            self.known = dict(islice(self.known.items(), KEPT_WORDS // 2))
         known, ids = self.known, []
         for word in self.split(text):
             found = known.get(word)
@@ -109,12 +111,24 @@ class ByteBpe:
         return b"".join(map(self.pieces.__getitem__, ids))
 
 
+_coders: dict[str, ByteBpe] = {}
+
+
+def worker_coder(ranks: dict[bytes, int], pattern: str) -> ByteBpe:
+    """The coder of this Python worker; later tasks go on with the words that it knows."""
+    key = f"{len(ranks)} {hash(frozenset(ranks.items()))} {pattern}"
+    if key not in _coders:
+        _coders.clear()
+        _coders[key] = ByteBpe(ranks, pattern)
+    return _coders[key]
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids`` (array of int): the ids of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def work():
-        coder = ByteBpe(shared.value, pattern)
+        coder = worker_coder(shared.value, pattern)
         return lambda texts: {"token_ids": pa.array([coder.encode(t) for t in texts], pa.list_(pa.int32()))}
 
     return map_text(docs, "token_ids array<int>", work)
@@ -125,7 +139,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def work():
-        coder = ByteBpe(shared.value, pattern)
+        coder = worker_coder(shared.value, pattern)
 
         def digests(texts: list[str]) -> dict[str, pa.Array]:
             n, of_ids, of_text = [], [], []

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.text import read_documents, slices
-from shoplake.llm.word_tokens import WordTokens, with_end
+from shoplake.llm.word_tokens import WordTokens, with_end, worker_tokens
 
 MAX_TOKENS = 2048
 END_ID = 1
@@ -102,7 +102,7 @@ def pack_documents(docs: DataFrame, definition: str, max_tokens: int = MAX_TOKEN
     arrow = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, first = WordTokens(shared.value), TaskContext.get().partitionId() << 36
+        coder, first = worker_tokens(shared.value), TaskContext.get().partitionId() << 36
         for held in _groups(batches, coder, end_id):
             doc_ids = pa.concat_arrays([h[0] for h in held])
             sizes = np.concatenate([np.diff(h[2]) for h in held])

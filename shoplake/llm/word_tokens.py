@@ -1,19 +1,21 @@
 """Token ids of whole texts by a tokenizer that never joins text across white space.
 
 For such tokenizers the ids of a text are those of its words in a row. Words
-repeat a lot, so each task looks most of them up in a table of bounded size and
+repeat a lot, so each worker looks most of them up in a table of bounded size and
 gives only new words to the tokenizer.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Most words whose ids a task keeps.
-KEPT_WORDS = 700_000
+#: Most words whose ids a worker keeps.
+KEPT_WORDS = 1_000_000
 
 #: New words are encoded together, this character between them. Words that hold it are encoded alone.
 MARK = "\x1f"
@@ -35,13 +37,16 @@ class WordTokens:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.forget()
-
-    def forget(self) -> None:
         self.codes = _Codes()
         self.ids = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _forget_later_half(self) -> None:
+        """Keep the words met first: frequent words are among them."""
+        kept = len(self.codes) // 2
+        self.codes = _Codes(islice(self.codes.items(), kept))
+        self.starts = self.starts[: kept + 1].copy()
+
     def _learn(self, words: list[str]) -> None:
         """Append the ids of new words, which have the highest codes."""
         plain = [w for w in words if MARK not in w]
@@ -65,7 +70,7 @@ class WordTokens:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text starts in them."""
         if len(self.codes) > KEPT_WORDS:
-            self.forget()
+            self._forget_later_half()
         known, code, coded, n_words = len(self.codes), self.codes.__getitem__, [], []
         for text in texts:
             # str.split also splits at four control characters that the tokenizer keeps.
@@ -82,6 +87,12 @@ class WordTokens:
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_words)]).astype(np.int64)]
 
 
+@lru_cache(maxsize=1)
+def worker_tokens(definition: str) -> WordTokens:
+    """The encoder of this Python worker; later tasks go on with the words that it knows."""
+    return WordTokens(definition)
+
+
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same documents, each followed by ``end_id``."""
     return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))

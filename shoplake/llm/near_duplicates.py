@@ -150,7 +150,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     alone = filled.join(members, "row_key", "left_anti")
     pairs = stored(spark, candidates(spark, alone), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("row_key")).distinct()
-    texts = stored(spark, docs.select("row_key", "text").join(involved, "row_key", "left_semi"), "candidate-texts")
+    # A merge join at every size: the involved keys grow with the corpus.
+    texts = stored(spark, docs.select("row_key", "text").join(involved.hint("merge"), "row_key", "left_semi"), "candidate-texts")
     links = confirmed(pairs, texts, words, percent).union(members.select("first", "row_key"))
     found = linked_components(links).select(F.col("node").alias("row_key"), F.col("component").alias("group_key"))
     return sets.select("row_key", "n_shingles").join(found, "row_key", "left") \

@@ -154,10 +154,11 @@ _BREAK = np.zeros(256, bool)
 _BREAK[[32, 9, 10, 11, 12, 13]] = True
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, powers: Powers, by_ending: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, with A-Z lower-cased, and the first word of each row.
 
     Returns the hashes in order and ``first`` with one entry a row plus the total.
+    With ``by_ending`` the upper eight bits depend on the last two bytes of the word only.
     """
     data = _LOWER[data]
     inside = ~_BREAK[data]
@@ -173,6 +174,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, powers: Powers) -> tuple[n
     sums = prefix_hashes(data, powers)
     _, down = powers.upto(len(data) + 1)
     hashes = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(_U64))
+    if by_ending and len(hashes):
+        ending = data[end - 1].astype(_U64) * _U64(256) + data[np.maximum(end - 2, begin)]
+        hashes = (hashes >> _U64(8)) | (mix(ending) & _U64(255 << 56))
     return hashes, np.searchsorted(begin, starts)
 
 

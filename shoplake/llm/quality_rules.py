@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.text import WORD_BREAK, read_documents, stored
+from shoplake.llm.text import WORD_BREAK, computed, read_documents, stored
 
 MIN_WORDS = 20
 #: Percentage of words in repeated windows above which a text fails outright.
@@ -44,11 +44,6 @@ FIRST_SHARE = 0.8
 PRIOR_DOCUMENTS = 100
 
 
-def computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that later expressions read, rather than compute again at each mention."""
-    return rows.drop(name).select("*", F.explode(F.array(value)).alias(name))
-
-
 def repeated_words(windows: Column, size: int = WINDOW_WORDS) -> Column:
     """Number of words covered by the windows found at least twice, given each window's hash and place."""
     placed = F.sort_array(windows)  # equal windows become neighbours

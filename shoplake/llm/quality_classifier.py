@@ -34,6 +34,8 @@ DICTIONARY_ROWS = 1500
 DICTIONARY_CHARS = 20_000
 DICTIONARY_BYTES = 32 << 10
 FIT_ROWS = 5000
+#: Length of the samples that a dictionary is trained on.
+SAMPLE_BYTES = 200
 BLOCK_BYTES = 2048
 LEVEL = 3
 #: Texts with a lower score are rejected.
@@ -50,10 +52,11 @@ def train_dictionary(texts: list[str], common: set[str]) -> bytes:
     """Content of a dictionary for texts like these."""
     lines = dict.fromkeys(line for text in texts for line in text.split("\n") if line and line not in common)
     raw = [line.encode() for line in lines]
-    chunks = [r[i: i + 1000] for r in raw for i in range(0, len(r), 1000)]
-    if sum(map(len, chunks)) < 20 * DICTIONARY_BYTES:  # too little to train on: the text itself is the dictionary
-        return b"\n".join(chunks)[:DICTIONARY_BYTES] or b"\n" * 8
-    return zstandard.train_dictionary(DICTIONARY_BYTES, chunks).as_bytes()
+    chunks = [r[i: i + SAMPLE_BYTES] for r in raw for i in range(0, len(r), SAMPLE_BYTES)]
+    size = min(DICTIONARY_BYTES, sum(map(len, chunks)) // 10)
+    if size < 1024:  # too little to train on: the text itself is the dictionary
+        return b"\n".join(chunks) or b"\n" * 8
+    return zstandard.train_dictionary(size, chunks).as_bytes()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -77,7 +80,7 @@ def features(size: np.ndarray, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(size)), *one, *(one[i] * one[j] for i in range(3) for j in range(i, 3))])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Weights of a ridge logistic regression on standardised columns; the first column is constant."""
     mean, scale = x.mean(0), x.std(0) + 1e-9
     mean[0], scale[0] = 0, 1

@@ -1,19 +1,17 @@
 """The pipeline keeps clean documents and acts on planted cases; all texts are made up."""
 
-import random
-
 import corpus_pipeline
 from tests.llm.rows import ODD, documents, saved
 from tests.llm.test_quality_classifier import made_up
 
 
 def test_stages_act_on_their_input(spark, tmp_path):
-    draw = random.Random(9)
-    rows = list(made_up(300))
-    good = [t for _, t, q in rows if q and len(t) > 400]
-    passage = " ".join("passage%d" % draw.randint(0, 999) for _ in range(60))
-    extra = [(1000, good[0]), (1001, good[1] + " tail"), (1002, good[2][::-1] + " é" + passage + "é " + good[3][::-1]),
-             (1003, good[4][::-1] + " é" + passage + "ß " + good[5][::-1]), (1004, good[6][::-1] + " write to a.b@example.com")]
+    rows = list(made_up(340))
+    good = [t for _, t, q in rows[:300] if q and len(t) > 400]
+    host = [t for _, t, q in rows[300:] if q and len(t) > 400]
+    rows, passage = rows[:300], host.pop()
+    extra = [(1000, good[0]), (1001, good[1] + " tail"), (1002, f"{host[0]} é{passage}é {host[1]}"),
+             (1003, f"{host[2]} é{passage}ß {host[3]}"), (1004, host[4] + " write to a.b@example.com")]
     docs = documents(spark, [r[:2] for r in rows] + extra)
     folder = saved(docs, tmp_path)
     spark.createDataFrame([(i, q, 0) for i, _, q in rows], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")

@@ -34,7 +34,7 @@ from shoplake.llm.word_tokens import WordTokens, with_end, worker_tokens
 
 MAX_TOKENS = 2048
 END_ID = 1
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 QUADRATIC = 4096
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "

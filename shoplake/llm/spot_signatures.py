@@ -89,13 +89,15 @@ def fingerprint_report(spark: SparkSession, source_dir: str) -> DataFrame:
     The edited version has its second half replaced by the beginning of the next
     document in descending order of ``doc_id``; the last is followed by the first.
     """
-    docs = with_row_key(spark, read_documents(spark, source_dir).select("doc_id", "text")) \
-        .select("row_key", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    pairs = followers(spark, docs.select("row_key", half.alias("half")))
+    keyed = with_row_key(spark, read_documents(spark, source_dir).select("doc_id", "text"))
+    # Texts are dealt out once, by their key, and serve both as documents and as followers.
+    docs = keyed.select("row_key", F.coalesce("text", F.lit("")).alias("text"))
+    half = F.floor(F.char_length(F.coalesce("text", F.lit(""))) / 2).cast("int")
+    pairs = followers(spark, keyed.select("row_key", "doc_id", half.alias("half"))) \
+        .withColumnsRenamed({"row_key": "before", "next_key": "row_key"})
     beginning = F.substring(F.col("text"), F.lit(1), F.col("half"))
-    following = with_signatures(docs.join(pairs.withColumnRenamed("row_key", "before").withColumnRenamed("next_key", "row_key"), "row_key"), "text", "next_signatures") \
-        .select(F.col("before").alias("row_key"), "half", beginning.alias("beginning"), "next_signatures")
+    following = with_signatures(docs.join(pairs, "row_key"), "text", "next_signatures") \
+        .select(F.col("before").alias("row_key"), "doc_id", "half", beginning.alias("beginning"), "next_signatures")
     both = docs.join(following, "row_key")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - F.col("half")), F.col("beginning"))
     both = with_signatures(computed(both, "edited", edited), "text", "signatures")

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Most words whose ids a worker keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 
 #: New words are encoded together, this character between them. Words that hold it are encoded alone.
 MARK = "\x1f"

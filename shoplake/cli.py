@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     landing = Landing(spark, args.source)
     lake = Lake(spark, args.lake)
     if args.job == "nightly":
-        run_id = args.run_id or str(landing.table("shop_orders").agg({"_commit_version": "max"}).first()[0])
+        run_id = args.run_id or loads.newest_batch(landing)
         result = loads.nightly_incremental_run(lake, landing, run_id)
     else:
         result = loads.full_load(lake, landing)

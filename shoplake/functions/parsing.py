@@ -65,4 +65,4 @@ def parse_pincode(c: Column | str) -> Column:
 
 def is_six_digit_pincode(c: Column | str) -> Column:
     """True when the text is exactly six ASCII digits."""
-    return _col(c).rlike(r"^[0-9]{6}$")
+    return _col(c).rlike(r"^[0-9]{6}\z")

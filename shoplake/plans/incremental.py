@@ -174,17 +174,21 @@ class OverlaySilver(SilverSet):
         return self._overrides[name] if name in self._overrides else self._base.table(name)
 
 
-def first_inserted_since(raw: DataFrame, silver_table: DataFrame, key: str, cutoff: str) -> DataFrame:
-    """Current silver rows whose key first appeared in a batch committed at or after ``cutoff``."""
-    new_keys = chg.first_seen(raw, key).filter(F.col("first_committed_at") >= F.to_timestamp(F.lit(cutoff)))
+def first_inserted_since(raw: DataFrame, silver_table: DataFrame, key: str, cutoff: str,
+                         after_version: int = -1) -> DataFrame:
+    """Current silver rows whose key first appeared in a batch committed at or
+    after ``cutoff`` and later than batch ``after_version``."""
+    new_keys = chg.first_seen(raw, key).filter(
+        (F.col("first_committed_at") >= F.to_timestamp(F.lit(cutoff))) & (F.col("first_version") > after_version))
     return silver_table.join(new_keys.select(key), key, "left_semi")
 
 
-def regional_delta(silver: SilverSet, cutoff: str = SILVER_CUTOFF) -> DataFrame:
+def regional_delta(silver: SilverSet, cutoff: str = SILVER_CUTOFF, after_version: int = -1) -> DataFrame:
     """The regional report over orders and lines first inserted at or after the
-    cut-off (current rows), with full products, addresses, returns and vendors."""
-    orders = first_inserted_since(silver.raw("orders"), silver.orders(), "OrderID", cutoff)
-    items = first_inserted_since(silver.raw("order_items"), silver.order_items(), "OrderItemID", cutoff)
+    cut-off (current rows), with full products, addresses, returns and vendors.
+    Batches up to ``after_version`` are left out."""
+    orders = first_inserted_since(silver.raw("orders"), silver.orders(), "OrderID", cutoff, after_version)
+    items = first_inserted_since(silver.raw("order_items"), silver.order_items(), "OrderItemID", cutoff, after_version)
     return regional_analysis(OverlaySilver(silver, {"orders": orders, "order_items": items}))
 
 
@@ -202,7 +206,7 @@ def merge_regional(target: DataFrame, delta: DataFrame) -> DataFrame:
     """
     return merge_accumulate(target, delta, ["State", "City"], add=REGIONAL_ADD, keep=REGIONAL_KEEP,
                             replace=REGIONAL_REPLACE, null_safe=True,
-                            collapse=["TopVendorByRevenue"]).select(*REGIONAL_COLUMNS)
+                            within=[]).select(*REGIONAL_COLUMNS)
 
 
 def _max_version(raw: DataFrame):
@@ -212,15 +216,15 @@ def _max_version(raw: DataFrame):
 def fold_regional(lake: Lake, silver_all: SilverSet, cutoff: str) -> DataFrame:
     """Fold changes since ``cutoff`` into the stored regional report.
 
-    The report stores the last batch it applied; batches up to it are skipped,
-    so a rerun (or a restart after the merge was written) adds nothing twice.
+    The report stores the last batch it applied. Only orders and lines first seen
+    in later batches are added, so each night adds its own batch, and a rerun (or a restart after the merge was written) adds nothing twice.
     """
     raw_orders, raw_items = silver_all.raw("orders"), silver_all.raw("order_items")
     last_batch = max(v for v in (_max_version(raw_orders), _max_version(raw_items)) if v is not None)
     applied = lake.meta("gold", "regional_analysis").get("applied_version")
     if applied is not None and applied >= last_batch:
         return lake.read("gold", "regional_analysis")
-    delta = regional_delta(silver_all, cutoff)
+    delta = regional_delta(silver_all, cutoff, -1 if applied is None else applied)
     merged = merge_regional(lake.read("gold", "regional_analysis"), delta)
     return lake.overwrite(merged, "gold", "regional_analysis", meta={"applied_version": last_batch})
 
@@ -244,7 +248,7 @@ def incremental_gold_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_accumulate_city_only_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The regional merge keyed on City alone with plain SQL matching: cities
-    sharing a name across states receive each other's totals, NULL cities never
+    sharing a name across states receive the totals of all of them, NULL cities never
     match, and every application adds the totals again (no applied-batch check).
     The delta is applied twice here to show the replay effect."""
     landing, lake = _start(spark, source_dir, "merge-city-only")
@@ -253,9 +257,9 @@ def merge_accumulate_city_only_job(spark: SparkSession, source_dir: str) -> Data
     stored = lake.overwrite(target, "gold", "regional_analysis")
     delta = lake.overwrite(regional_delta(silver, SILVER_CUTOFF), "gold", "regional_delta")
     once = lake.overwrite(merge_accumulate(stored, delta, ["City"], REGIONAL_ADD, REGIONAL_KEEP,
-                                           REGIONAL_REPLACE), "gold", "regional_analysis")
+                                           REGIONAL_REPLACE, within=["State"]), "gold", "regional_analysis")
     return lake.overwrite(merge_accumulate(once, delta, ["City"], REGIONAL_ADD, REGIONAL_KEEP,
-                                           REGIONAL_REPLACE), "gold", "regional_analysis")
+                                           REGIONAL_REPLACE, within=["State"]), "gold", "regional_analysis")
 
 
 MEASURES = ["TotalCustomers", "TotalOrders", "TotalProductsSold", "TotalProductsReturned", "ReturnRate",

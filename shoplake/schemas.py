@@ -168,7 +168,7 @@ ORDER_ITEMS = TableSpec(
         ("ProductID", "string"),
         ("Quantity", "int"),
     ),
-    lengths={"OrderItemID": 50},
+    lengths={"OrderItemID": 50, "OrderID": 50, "ProductID": 50},
     resolution="unique_in_batch",
 )
 

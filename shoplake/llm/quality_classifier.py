@@ -86,9 +86,18 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray
     mean[0], scale[0] = 0, 1
     z, w = (x - mean) / scale, np.zeros(x.shape[1])
     penalty = ridge * np.diag([1e-3] + [1.0] * (x.shape[1] - 1))
-    for _ in range(30):
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, z @ w).sum() - y @ (z @ w) + w @ penalty @ w / 2
+
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        w += np.linalg.solve((z * (p * (1 - p) + 1e-6)[:, None]).T @ z + penalty, z.T @ (y - p) - penalty @ w)
+        step = np.linalg.solve((z * (p * (1 - p) + 1e-6)[:, None]).T @ z + penalty, z.T @ (y - p) - penalty @ w)
+        # A full Newton step can overshoot where the classes are almost separate.
+        size = next((s for s in 0.5 ** np.arange(30) if loss(w + s * step) < loss(w)), 0)
+        w = w + size * step
+        if size * np.abs(step).max() < 1e-6:
+            break
     w /= scale
     w[0] -= (w[1:] * mean[1:]).sum()
     return w

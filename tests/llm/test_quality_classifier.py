@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from shoplake.llm import quality_classifier as qc
 from shoplake.llm.text import in_fold
 from tests.llm.rows import ODD, documents, saved
@@ -39,3 +41,19 @@ def test_missing_labels_and_empty_tables(spark):
     model = qc.fit(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
     assert model is None
     assert docs.filter(in_fold("doc_id", 5, 0)).count() <= 2
+
+
+def test_regression_settles_with_far_outliers():
+    """The weights are at the optimum: no small change of them makes the labels likelier."""
+    for seed in range(10):
+        draw = np.random.default_rng(seed)
+        a = draw.standard_t(2, (3000, 2))
+        y = (a[:, 0] + a[:, 1] ** 2 / 5 + draw.normal(0, 0.05, len(a)) > 0.3).astype(float)
+        x = np.column_stack([np.ones(len(a)), a, a ** 2, a[:, 0] * a[:, 1]])
+        scale = np.append(1, x[:, 1:].std(0))
+        weights = qc.fit_logistic(x, y)
+
+        def loss(w):
+            return np.logaddexp(0, x @ w).sum() - y @ (x @ w) + 0.05 * ((w * scale)[1:] ** 2).sum()
+
+        assert all(loss(weights) <= loss(weights + move / scale) + 1e-3 for move in draw.normal(0, 0.1, (50, 6)))

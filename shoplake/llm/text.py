@@ -22,7 +22,7 @@ from shoplake.session import ensure_checkpoint_dir, new_run_folder
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 #: Most text, in bytes, that a Python worker handles at once (one document may exceed it).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _U64 = np.uint64
 _BASE = _U64(0x9E3779B97F4A7C15)

@@ -5,19 +5,22 @@ cut into ``TREES`` sequences of ``DEPTH`` values. Each tree holds all documents
 in the order of their sequence, where similar sets stand close together.
 
 * Documents with equal sets are one class; only one of each takes part.
-* Candidates are neighbours in the order of a tree with ``LEAST_DEPTH`` or more
-  leading values in common. Crowded regions are thus compared deeper than
-  sparse ones.
-* In a large group of copies the text that all were made from may be the only
-  one close enough to each of them. So each region also names the document that
-  shares most regions with others, and all members are candidates with it.
+* Documents with ``LEAST_DEPTH`` or more leading values in common share a region.
+  In regions of up to ``FEW`` documents all pairs are candidates.
+* Larger regions are linked in two steps. First each document is compared with
+  its neighbours in the order of the tree and with the document of the region
+  that shares most regions with others. This joins groups of copies at low cost.
+* Then documents of large regions that are still in different groups are matched
+  on their rarest shingles. Two sets that agree to the threshold must share one
+  of these, so no link is lost, however many texts are made from one template.
 * Pairs are confirmed on the full sets of both texts. Groups are the connected
   components of the confirmed links.
 
-A pair at the threshold shares no region of any tree once in some ten thousand
-times (``(1 - 0.8 ** 4) ** 16``). All work on regions is aggregation, joins and
-a sort, so groups of any size are spread over tasks, and the number of
-candidates grows in proportion to the documents.
+A pair at a threshold of 80 % shares no region of any tree once in some ten
+thousand times (``(1 - 0.8 ** 4) ** 16``); all other links are found. All work on
+regions and shingles is aggregation, joins and sorts, so groups of any size are
+spread over tasks. Documents of one group are not matched with each other again;
+documents of different groups are, where their rarest shingles leave a link possible.
 
 Null, empty and blank texts have no shingles and no links; texts with fewer than
 ``words`` words are one shingle. Rows with a repeated or null id are documents
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.text import (
@@ -38,7 +41,9 @@ from shoplake.llm.text import (
 from shoplake.operators.components import linked_components
 
 TREES, DEPTH, LEAST_DEPTH = 16, 8, 4
-#: Each document is compared with this many that follow it in the order of a tree.
+#: Largest region whose documents are all compared with each other at once.
+FEW = 8
+#: In larger regions each document is first compared with this many that follow it in the order of a tree.
 NEIGHBOURS = 2
 
 _MULTIPLIERS = np.random.default_rng(20240717).integers(1, 1 << 63, TREES * DEPTH, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,8 +102,13 @@ def tree_neighbours(branches: DataFrame) -> DataFrame:
     return branches.repartitionByRange(*order).sortWithinPartitions(*order).select("region", "row_key").mapInArrow(run, "a long, b long")
 
 
-def candidates(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of documents, a < b, that the forest puts close together."""
+def ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) with a < b."""
+    return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def candidates(spark: SparkSession, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of documents that the forest puts close together, and the keys of documents in large regions."""
     width = 4 * DEPTH
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
                         lambda t: F.struct(t.alias("tree"), F.substring("signature", t * width + 1, F.lit(width)).alias("branch")))
@@ -106,13 +116,60 @@ def candidates(spark: SparkSession, sets: DataFrame) -> DataFrame:
         "region", F.xxhash64("tree", F.substring("branch", 1, 4 * LEAST_DEPTH)))
     crowds = branches.groupBy("region").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
     shared = stored(spark, branches.join(crowds, "region"), "forest")
-    central = shared.groupBy("row_key").agg(F.sum("crowd").alias("weight"))
-    weighed = shared.select("region", "row_key").join(central, "row_key")
+    few = shared.filter(F.col("crowd") <= FEW).select("region", "row_key")
+    every = few.toDF("region", "a").join(few.toDF("region", "b"), "region").filter("a < b").select("a", "b")
+    large = shared.filter(F.col("crowd") > FEW)
+    central = large.groupBy("row_key").agg(F.sum("crowd").alias("weight"))
+    weighed = large.select("region", "row_key").join(central, "row_key")
     most = weighed.groupBy("region").agg(F.max("weight").alias("weight"))
     hubs = weighed.join(most, ["region", "weight"]).groupBy("region").agg(F.min("row_key").alias("hub"))
-    with_hub = shared.select("region", "row_key").join(hubs, "region").select(F.col("hub").alias("a"), F.col("row_key").alias("b"))
-    pairs = with_hub.union(tree_neighbours(shared)).filter("a != b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    with_hub = large.select("region", "row_key").join(hubs, "region").select(F.col("hub").alias("a"), F.col("row_key").alias("b"))
+    return ordered(every.union(with_hub).union(tree_neighbours(large))), central.select("row_key")
+
+
+def rarest_shingles(spark: SparkSession, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(row_key, size, shingle, rest) for the rarest shingles of each text that are not its own alone.
+
+    Shingles are in one order for all texts, rare ones first. ``rest`` counts those
+    of the text from this one on. Sets that agree to ``percent`` have their first
+    common shingle among the rows kept.
+    """
+    schema = pa.schema([("row_key", pa.int64()), ("size", pa.int64()), ("shingle", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for part in slices(batches):
+            sets = list(shingle_sets(part.column("text"), words, powers))
+            sizes = np.array([len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(part.column("row_key").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                 pa.array(np.concatenate(sets).view(np.int64))], schema=schema)
+
+    found = stored(spark, docs.select("row_key", "text").mapInArrow(run, "row_key long, size long, shingle long"), "shingles")
+    common = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy("texts", "shingle"))
+    # Shingles of one text alone come first in its order, so that the others are placed from the end.
+    shared = found.join(common, "shingle").withColumn("place", place)
+    last = F.count(F.lit(1)).over(Window.partitionBy("row_key"))
+    return shared.withColumn("rest", last - F.col("place") + 1).filter(100 * F.col("rest") >= percent * F.col("size")) \
+        .select("row_key", "size", "shingle", "rest")
+
+
+def crowd_candidates(spark: SparkSession, docs: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``docs`` in different groups of ``found`` (node, component) that may agree to ``percent``."""
+    grouped = rarest_shingles(spark, docs, words, percent).join(found.withColumnRenamed("node", "row_key"), "row_key", "left") \
+        .withColumn("component", F.coalesce("component", "row_key"))
+    rare = stored(spark, grouped, "rare-shingles")
+    # Groups are matched before their documents, so that a large group is never joined with itself.
+    groups = rare.groupBy("shingle", "component").agg(F.max("rest").alias("most"), F.min("size").alias("least"))
+    enough = lambda rest, size: (100 + percent) * rest >= percent * size
+    one, two = groups.toDF("shingle", "component_a", "most_a", "least_a"), groups.toDF("shingle", "component_b", "most_b", "least_b")
+    met = one.join(two, "shingle").filter(F.col("component_a") < F.col("component_b")) \
+        .filter(enough(F.least("most_a", "most_b"), F.col("least_a") + F.col("least_b"))).select("shingle", "component_a", "component_b")
+    side = lambda x: rare.select("shingle", F.col("component").alias(f"component_{x}"), F.col("row_key").alias(x),
+                                 F.col("size").alias(f"size_{x}"), F.col("rest").alias(f"rest_{x}"))
+    both = met.join(side("a"), ["shingle", "component_a"]).join(side("b"), ["shingle", "component_b"])
+    return ordered(both.filter(enough(F.least("rest_a", "rest_b"), F.col("size_a") + F.col("size_b"))).select("a", "b"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -148,12 +205,16 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, words: int = 5,
     members = filled.select("row_key", *of_set).join(classes, of_set).select("row_key", "first")
     members = stored(spark, members.filter("row_key != first"), "equal-sets")
     alone = filled.join(members, "row_key", "left_anti")
-    pairs = stored(spark, candidates(spark, alone), "candidates")
+    pairs, crowded = candidates(spark, alone)
+    pairs = stored(spark, pairs, "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("row_key")).distinct()
     # A merge join at every size: the involved keys grow with the corpus.
     texts = stored(spark, docs.select("row_key", "text").join(involved.hint("merge"), "row_key", "left_semi"), "candidate-texts")
-    links = confirmed(pairs, texts, words, percent).union(members.select("first", "row_key"))
-    found = linked_components(links).select(F.col("node").alias("row_key"), F.col("component").alias("group_key"))
+    near = linked_components(confirmed(pairs, texts, words, percent))
+    in_crowd = texts.join(crowded.hint("merge"), "row_key", "left_semi")
+    others = stored(spark, crowd_candidates(spark, in_crowd, near, words, percent), "crowd-candidates")
+    links = near.union(confirmed(others, texts, words, percent)).union(members.select("first", "row_key"))
+    found = linked_components(links, "node", "component").select(F.col("node").alias("row_key"), F.col("component").alias("group_key"))
     return sets.select("row_key", "n_shingles").join(found, "row_key", "left") \
         .withColumn("group_key", F.coalesce("group_key", "row_key"))
 

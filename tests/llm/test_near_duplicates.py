@@ -53,6 +53,35 @@ def test_groups_equal_brute_force(spark, tmp_path):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def template_crowd(seed=3):
+    """Made-up texts from one template that is not among them: pairs agree to 85 %, all others to less.
+
+    Each text has five words changed, at the points of a line in a plane of 17 by 17, as two lines share one point at most.
+    """
+    draw = random.Random(seed)
+    word = lambda: "".join(draw.choice("aeioulnrst") for _ in range(9))
+    template = [word() for _ in range(300)]
+    texts = []
+    for start in range(17):
+        for slope in range(16):
+            if slope % 2 == 0:
+                same = word()
+            text = list(template)
+            for k in range(5):
+                text[3 + 3 * (17 * k + (start + slope * k) % 17)] = word() if k else same
+            texts.append(text)
+    draw.shuffle(texts)
+    return [(i, " ".join(t)) for i, t in enumerate(texts)]
+
+
+def test_no_link_is_lost_in_a_crowd_without_a_centre(spark, tmp_path):
+    rows = template_crowd()
+    got = nd.near_duplicate_report(spark, saved(documents(spark, rows), tmp_path)).collect()
+    want = plain_groups(rows, 3, 85)
+    assert len({c for _, c in want.values()}) == len(rows) / 2
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = corpus(8)
     kept = nd.drop_near_duplicates(spark, documents(spark, rows).selectExpr("*", "1 as group_key"))

@@ -41,6 +41,12 @@ CONTEXT = {
     "secret": re.compile(r"pass(word|wd|phrase)|token|secret|api.?key|credential", re.I),
 }
 
+#: Length of bank account numbers by country.
+ACCOUNT_LENGTHS = {c: int(n) for n, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK_FI_FO_GL_NL 19:MK_SI 20:AT_BA_EE_KZ_LT_LU_XK 21:CH_HR_LI_LV 22:BG_BH_CR_DE_GB_GE_IE_ME_RS_VA "
+    "23:AE_GI_IL_IQ_TL 24:AD_CZ_ES_MD_PK_RO_SA_SE_SK_TN_VG 25:LY_PT_ST 26:IS_TR 27:FR_GR_IT_MC_MR_SM "
+    "28:AL_AZ_BY_CY_DO_GT_HU_LB_PL_SV 29:BR_EG_PS_QA_UA 30:JO_KW_MU 31:MT_SC 32:LC").split()) for c in countries.split("_")}
+
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -52,7 +58,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _KEY = re.compile(r"(?<![A-Za-z0-9])A(?:KIA|SIA)[A-Z0-9]{16}(?![A-Za-z0-9])")
-_SECRET = re.compile(r"(?<=[=:])[\x20]?[\"']?([A-Za-z0-9+/_-]{12,200})(?![A-Za-z0-9+/_-])")
+_SECRET = re.compile(r"(?<=[=:])[\x20]?[\"']?([A-Za-z0-9+/_-]{12,})")
 
 
 def luhn_valid(digits: str) -> bool:
@@ -79,6 +85,24 @@ def _emails(text: str):
         at = text.find("@", max(at + 1, done))
 
 
+def _accounts(text: str):
+    """Account numbers with a valid checksum; words in capitals may follow without belonging to them.
+
+    The country's length is tried first, then each end of a group from the last one back.
+    """
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 4
+        accounts = [(end, text[m.start(): end].replace(" ", ""))
+                    for end in range(m.end(), at, -1) if end == m.end() or text[end] == " "]
+        accounts.sort(key=lambda a: len(a[1]) != ACCOUNT_LENGTHS.get(m[0][:2]))
+        for end, account in accounts:
+            if 15 <= len(account) <= 34 and mod97_valid(account):
+                yield m.start(), end
+                at = end
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -96,9 +120,8 @@ def _proposed(text: str):
     for m in _PHONE.finditer(text):
         if 8 <= len(_digits(m[0])) <= 15:
             yield "phone", m.start(), m.end(), 0.7
-    for m in _IBAN.finditer(text):
-        if 15 <= len(a := m[0].replace(" ", "")) <= 34 and mod97_valid(a):
-            yield "iban", m.start(), m.end(), 0.6
+    for start, end in _accounts(text):
+        yield "iban", start, end, 0.6
     for m in _KEY.finditer(text):
         yield "key", m.start(), m.end(), 0.6
     for m in _SECRET.finditer(text):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import clock
-from shoplake.functions.measures import month_text, ratio
+from shoplake.functions.measures import line_value, month_text, ratio
 from shoplake.functions.parsing import (
     is_six_digit_pincode,
     parse_decimal_text,
@@ -24,7 +24,7 @@ from shoplake.functions.parsing import (
 from shoplake.operators.joins import join_small
 from shoplake.operators.ranking import count_better, quintile_score
 from shoplake.operators.resolve import batch_states, resolve_keys, split_valid
-from shoplake.plans.gold import sold_lines
+from shoplake.plans.gold import priced_lines, sold_lines
 from shoplake.plans.silver import SilverSet
 from shoplake.schemas import SILVER_SPECS
 from shoplake.session import ensure_utc
@@ -124,6 +124,27 @@ def customer_cohort_retention(silver: SilverSet) -> DataFrame:
         "active_customers", ratio("active_customers", "cohort_size").alias("retention"))
 
 
+def customer_lifetime_value(silver: SilverSet) -> DataFrame:
+    """Spend per customer of each first-order-month cohort, by months since that month.
+
+    Lines are summed per order and then per customer and month, so a customer with
+    a large share of the orders has a few rows when cohorts are joined.
+    """
+    spend = priced_lines(silver.order_items(), silver.products()).groupBy("OrderID").agg(F.sum("value").alias("value"))
+    orders = silver.orders().filter(F.col("CustomerID").isNotNull() & F.col("OrderDate").isNotNull())
+    active = orders.join(spend, "OrderID", "left").groupBy("CustomerID", F.trunc("OrderDate", "month").alias("m")).agg(
+        _zero(F.sum("value")).alias("value"))
+    first = active.groupBy("CustomerID").agg(F.min("m").alias("cohort"))
+    cells = active.join(first, "CustomerID").groupBy(
+        "cohort", F.months_between("m", "cohort").cast("int").alias("months_since")).agg(F.sum("value").alias("revenue"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    until_now = F.sum("revenue").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return cells.join(sizes, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_since", "cohort_size", "revenue",
+        ratio("revenue", "cohort_size").alias("spend_per_customer"),
+        ratio(until_now, "cohort_size").alias("lifetime_value"))
+
+
 def registration_to_first_order(silver: SilverSet) -> DataFrame:
     """Days from registration to the first dated order, per customer."""
     per = silver.orders().filter(F.col("OrderDate").isNotNull() & F.col("CustomerID").isNotNull()) \
@@ -277,6 +298,29 @@ def product_price_changes(raw_products: DataFrame) -> DataFrame:
     return changed.select("Product_ID", VERSION, "old_price", "new_price", pct.alias("change_pct"))
 
 
+def revenue_at_sale_price(silver: SilverSet) -> DataFrame:
+    """Revenue per product at the price in force when each order was placed, beside today's price.
+
+    A product's price is the one in its newest batch committed by the time of the order;
+    orders older than the product take its first price. Each product carries its prices
+    as a short list (one entry a batch), so lines are joined once by product
+    and no time range is joined.
+    """
+    valid, _ = split_valid(silver.raw("products"), SILVER_SPECS["products"])
+    price = F.struct(VERSION, COMMITTED_AT, F.col("Discounted_Price").alias("price"))
+    prices = batch_states(valid, SILVER_SPECS["products"]).groupBy(F.col("Product_ID").alias("ProductID")).agg(
+        F.sort_array(F.collect_list(price)).alias("prices"))
+    orders = silver.orders().filter(F.col("OrderDate").isNotNull()).select("OrderID", "OrderDate")
+    lines = priced_lines(silver.order_items(), silver.products()).join(orders, "OrderID").join(prices, "ProductID")
+    known = F.filter("prices", lambda p: p[COMMITTED_AT] <= F.col("OrderDate"))
+    then = F.coalesce(F.try_element_at(known, F.lit(-1)), F.element_at("prices", 1))["price"]
+    per = lines.groupBy(F.col("ProductID").alias("Product_ID")).agg(
+        _zero(F.sum("Quantity")).alias("units"),
+        _zero(F.sum(line_value("Quantity", then))).alias("revenue_at_sale"),
+        _zero(F.sum("value")).alias("revenue_today"))
+    return per.withColumn("difference", F.col("revenue_today") - F.col("revenue_at_sale"))
+
+
 # -- orders, delivery and payments ------------------------------------------
 
 def delivery_performance(silver: SilverSet) -> DataFrame:
@@ -313,6 +357,17 @@ def vendor_delivery_sla(silver: SilverSet) -> DataFrame:
         "avg_delay_hours")
 
 
+def vendor_return_rate(silver: SilverSet) -> DataFrame:
+    """Delivered orders of each vendor and the share of them that was returned at least once."""
+    delivered = silver.orders().filter(F.col("VendorID").isNotNull() & F.col("ActualDeliveryDate").isNotNull())
+    returned = silver.returns().select("OrderID").distinct().withColumn("returned", F.lit(True))
+    per = delivered.select("OrderID", "VendorID").join(returned, "OrderID", "left").groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("delivered"), F.count("returned").alias("returned"))
+    names = silver.vendors().select("VendorID", "VendorName")
+    return per.join(names, "VendorID", "left").select(
+        "VendorID", "VendorName", "delivered", "returned", ratio("returned", "delivered").alias("return_rate"))
+
+
 AGE_BUCKETS = [(2, "0-2"), (7, "3-7"), (30, "8-30")]
 
 
@@ -602,3 +657,18 @@ def price_parse_failures_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing price and rating texts that become NULL when typed."""
     ensure_utc(spark)
     return price_parse_failures(Landing(spark, source_dir).table("catalog_products"))
+
+
+def customer_lifetime_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per customer and lifetime value of each monthly cohort."""
+    return customer_lifetime_value(_silver(spark, source_dir))
+
+
+def vendor_return_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned share of delivered orders per vendor."""
+    return vendor_return_rate(_silver(spark, source_dir))
+
+
+def revenue_at_sale_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product revenue at the price of the time of sale and at today's price."""
+    return revenue_at_sale_price(_silver(spark, source_dir))

@@ -48,3 +48,13 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
 
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file in UTF-8, without reading on; empty for an empty file."""
+    hpath, fs = _path_and_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()

@@ -63,6 +63,10 @@ class Lake:
                            "schema": schema.jsonValue() if schema is not None else None}, sort_keys=True)
         fs.write_text(self.spark, f"{self.table_dir(layer, name)}/{POINTER_DIR}/{seq:06d}.json", body)
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of the tables that a layer holds."""
+        return [n for n in fs.list_names(self.spark, f"{self.root}/{layer}") if self.exists(layer, n)]
+
     # -- reading -------------------------------------------------------
     def exists(self, layer: str, name: str) -> bool:
         ptr = self.pointer(layer, name)

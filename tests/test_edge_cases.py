@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions import clock, parsing
-from shoplake.operators import quality, relational
+from shoplake.operators import quality
 from shoplake.operators.changes import apply_changes, capture_changes
 from shoplake.operators.merge import MergeConflict, merge_accumulate, upsert
 from shoplake.operators.resolve import build_current
@@ -174,8 +174,8 @@ def test_repeated_keys_lose_every_copy_but_nulls_stay(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
     kept = sorted((r.k or "") for r in quality.reject_duplicate_keys(df, ["k"]).collect())
     assert kept == ["", "", "b"]
-    sized = relational.count_over_partition(df, ["k"]).collect()
-    assert sorted((r.k or "", r.group_size) for r in sized) == [("", 2), ("", 2), ("a", 2), ("a", 2), ("b", 1)]
+    sized = quality.duplicate_key_rows(df, ["k"]).collect()
+    assert sorted((r.k or "", r.duplicate_count) for r in sized) == [("", 2), ("", 2), ("a", 2), ("a", 2)]
 
 
 def test_price_and_rating_text(spark):

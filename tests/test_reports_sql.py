@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.plans import analytics, incremental, profiling, reference_sql
+from shoplake.plans import analytics, incremental, profiling, reference_sql, sql_access
 from tests.helpers import assert_same_rows
 
 JOBS = {
@@ -50,6 +50,10 @@ MORE = {
     "recent_orders_local_time": analytics.recent_orders_local_time_job,
     "pincode_quality": analytics.pincode_quality_job,
     "price_parse_failures": analytics.price_parse_failures_job,
+    "customer_lifetime_value": analytics.customer_lifetime_value_job,
+    "vendor_return_rate": analytics.vendor_return_rate_job,
+    "revenue_at_sale_price": analytics.revenue_at_sale_price_job,
+    "sql_over_silver": sql_access.sql_over_silver_job,
     "customers_as_of": incremental.customers_as_of_job,
 }
 

@@ -1,12 +1,12 @@
 """Command-line entry points for schedulers.
 
-    python -m shoplake.cli nightly --source <landing dir> --lake <lake dir> [--run-id ID]
+    python -m shoplake.cli nightly --source <landing dir> --lake <lake dir>
     python -m shoplake.cli full-load --source <landing dir> --lake <lake dir>
 
 (or ``spark-submit shoplake/cli.py ...`` with the package on the Python path)
 
-``nightly`` is safe to rerun after a stop: it resumes after the last
-finished stage of the same run id. The lake folder must be shared by all
+``nightly`` is safe to rerun after a stop: it resumes after its last
+finished stage. The lake folder must be shared by all
 executors (for example below ``spark.checkpoint.dir``).
 """
 
@@ -25,7 +25,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["nightly", "full-load"])
     parser.add_argument("--source", required=True, help="folder of the landing tables")
     parser.add_argument("--lake", required=True, help="root folder of the lake")
-    parser.add_argument("--run-id", default=None, help="identifies one nightly run (default: newest batch)")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"shoplake-{args.job}")
@@ -33,8 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     landing = Landing(spark, args.source)
     lake = Lake(spark, args.lake)
     if args.job == "nightly":
-        run_id = args.run_id or loads.newest_batch(landing)
-        result = loads.nightly_incremental_run(lake, landing, run_id)
+        result = loads.nightly_incremental_run(lake, landing)
     else:
         result = loads.full_load(lake, landing)
     result.show(100, truncate=False)

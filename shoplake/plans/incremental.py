@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import changes as chg
 from shoplake.operators import quality
-from shoplake.operators.merge import classify_source, merge_accumulate, upsert
+from shoplake.operators.jobs import at_once
+from shoplake.operators.merge import merge_accumulate, upsert
 from shoplake.operators.resolve import batch_states, build_current, split_valid
 from shoplake.plans.gold import REGIONAL_COLUMNS, regional_analysis
 from shoplake.plans.silver import SilverSet
@@ -317,30 +318,26 @@ def apply_silver_changes(lake: Lake, read: Callable[[str], DataFrame], cutoff: s
     resolved rows replace themselves.
     """
     changes = SilverSet(read, lambda df: committed_since(df, cutoff))
-    stats = []
-    for name in tables:
+
+    def one(name: str) -> DataFrame:
         key = SILVER_SPECS[name].key
-        raw = changes.raw(name).persist()
+        raw = changes.raw(name)
         profile_changes(lake, name, raw)
         build = build_current(raw, SILVER_SPECS[name])
         quarantine = lake.overwrite(build.quarantine, "quarantine", f"{name}_changes")
-        target = lake.read("silver", name)
         source = lake.overwrite(build.table, "staging", f"{name}_changes")
-        raw.unpersist()
-        split = classify_source(target, source, [key])
-        lake.overwrite(upsert(target, source, [key]), "silver", name)
-        tagged = (
-            split.inserted.select(F.lit(1).alias("i"), F.lit(0).alias("u"), F.lit(0).alias("r"))
-            .unionByName(split.updated.select(F.lit(0).alias("i"), F.lit(1).alias("u"), F.lit(0).alias("r")))
-            .unionByName(quarantine.select(F.lit(0).alias("i"), F.lit(0).alias("u"), F.lit(1).alias("r")))
-        )
-        stats.append(tagged.agg(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("i"), F.lit(0)).cast("bigint").alias("rows_inserted"),
-            F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("rows_updated"),
-            F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_rejected"),
-        ))
-    return quality.union_all(stats)
+        target = lake.read("silver", name)
+        known = source.select(key).join(target.select(key, F.lit(1).alias("held")), key, "left")
+        fates = known.select(F.when(F.col("held").isNull(), "inserted").otherwise("updated").alias("fate")).union(
+            quarantine.select(F.lit("rejected")))
+        stats = lake.overwrite(fates.agg(F.lit(name).alias("table_name"), *[
+            F.count_if(F.col("fate") == f).alias(f"rows_{f}") for f in ("inserted", "updated", "rejected")]),
+            "control", f"{name}_upsert")
+        # The silver rules leave one source row per key.
+        lake.overwrite(upsert(target, source, [key], check_unique=False), "silver", name)
+        return stats
+
+    return quality.union_all(at_once(one, tables))
 
 
 def seed_silver(lake: Lake, read: Callable[[str], DataFrame], tables=INCREMENTAL_TABLES) -> None:

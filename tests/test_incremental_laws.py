@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shoplake.operators.changes import apply_changes, capture_changes
 from shoplake.plans import incremental as inc
 from shoplake.plans import loads
+from shoplake.plans.batches import BatchLake
 from shoplake.plans.gold import regional_analysis
 from shoplake.plans.silver import SilverSet
 from shoplake.session import new_run_folder
 from shoplake.sources.lake import Lake
-from shoplake.sources.landing import Landing
+from shoplake.sources.landing import LANDING_TABLES, Landing
 
 
 def same(a, b):
@@ -95,17 +96,21 @@ def test_loads_are_exactly_once(spark, odd_dir):
     assert same(loads.reload_table(lake, landing, "order_lines"), landing.table("order_lines"))
 
 
-def test_nightly_run_resumes_and_reruns_cleanly(spark, sf0001):
+def test_nightly_run_reruns_cleanly(spark, sf0001):
     landing = Landing(spark, sf0001)
     lake = Lake(spark, new_run_folder(spark, "law-nightly"))
-    once = loads.nightly_incremental_run(lake, landing, "night-1")
-    silver_before = {n: lake.snapshot_path("silver", n) for n in inc.INCREMENTAL_TABLES}
-    again = loads.nightly_incremental_run(lake, landing, "night-1")
-    assert same(once, again)
-    assert {n: lake.snapshot_path("silver", n) for n in inc.INCREMENTAL_TABLES} == silver_before
-    second_night = loads.nightly_incremental_run(lake, landing, "night-2")
-    bronze = {r.table_name: r.rows for r in second_night.filter("stage = 'bronze'").collect()}
-    assert set(bronze.values()) == {0}
+    once = {(r.stage, r.table_name): r.rows for r in loads.nightly_incremental_run(lake, landing).collect()}
+    logged = {r.file_path for r in landing.load_log().collect()}
+    for table in LANDING_TABLES:
+        assert once["bronze", table] == landing.table(table).filter(~F.col("_source_file").isin(logged)).count()
+    stats = inc.incremental_silver_job(spark, sf0001).collect()
+    assert {r.table_name: r.rows_inserted + r.rows_updated for r in stats} == {n: once["silver", n] for n in inc.INCREMENTAL_TABLES}
+    report = lake.read("gold", "regional_analysis")
+    assert same(report, inc.incremental_gold_job(spark, sf0001)) and once["gold", "regional_analysis"] == report.count()
+    written = [lake.pointer("gold", "regional_analysis"), lake.pointer("silver_batches", "orders")]
+    again = loads.nightly_incremental_run(lake, landing).filter("stage <> 'gold'")
+    assert {r.rows for r in again.collect()} == {0}
+    assert [lake.pointer("gold", "regional_analysis"), lake.pointer("silver_batches", "orders")] == written
     full = SilverSet.from_landing(landing)
     for name in inc.INCREMENTAL_TABLES:
-        assert same(lake.read("silver", name), full.table(name)), name
+        assert same(BatchLake(lake).silver().table(name), full.table(name)), name

@@ -29,9 +29,9 @@ def test_stop_between_raw_tables_loses_no_file(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(Lake, "replace_partitions", stop_at_third)
     with pytest.raises(Stopped):
-        loads.nightly_incremental_run(lake, landing, "night")
+        loads.nightly_incremental_run(lake, landing)
     monkeypatch.undo()
-    loads.nightly_incremental_run(lake, landing, "night")
+    loads.nightly_incremental_run(lake, landing)
     for table in LANDING_TABLES:
         assert lake.read("bronze", table).count() == landing.table(table).count(), table
 
@@ -40,12 +40,11 @@ def test_second_fold_adds_only_the_new_batch(spark, sf0001):
     landing, lake = Landing(spark, sf0001), Lake(spark, new_run_folder(spark, "folds"))
     upto = lambda v: SilverSet(landing.table, lambda df: df.filter(F.col("_commit_version") <= v))
     inc.seed_regional(lake, landing.table, inc.SILVER_CUTOFF)
-    first = inc.fold_regional(lake, upto(4), inc.SILVER_CUTOFF).agg(F.sum("TotalOrders")).first()[0]
-    both = inc.fold_regional(lake, upto(5), inc.SILVER_CUTOFF)
-    new = inc.regional_delta(upto(5), inc.SILVER_CUTOFF, 4)
-    cities = lambda df: df.dropDuplicates(["State", "City"]).agg(F.sum("TotalOrders")).first()[0] or 0
-    assert first is not None
-    assert both.agg(F.sum("TotalOrders")).first()[0] - first <= 2 * cities(new)
+    totals = lambda df: {(r.State, r.City): r.n for r in df.groupBy("State", "City").agg(F.max("TotalOrders").alias("n")).collect()}
+    first = totals(inc.fold_regional(lake, upto(4), inc.SILVER_CUTOFF))
+    new = totals(inc.regional_delta(upto(5), inc.SILVER_CUTOFF, 4))
+    both = totals(inc.fold_regional(lake, upto(5), inc.SILVER_CUTOFF))
+    assert new and both == {city: first.get(city, 0) + new.get(city, 0) for city in {*first, *new}}
 
 
 def test_several_delta_rows_update_a_target_row_once(spark):

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplake.llm.text import read_documents, slices, stored
+from shoplake.llm.text import byte_letters, read_documents, slices, stored
 
 #: Text of the documents whose pairs are numbered together.
 BLOCK_BYTES = 16 << 20
@@ -53,16 +53,6 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # -- tokenizers ----------------------------------------------------------------
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves, the other bytes for the characters from U+0100 on.
-    """
-    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in seen]
-    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 def taken(values: pa.Array, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the chosen values in a row, and where each starts in them."""
     if len(which) == 0:

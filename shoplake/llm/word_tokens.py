@@ -1,25 +1,45 @@
-"""Token ids of whole texts by a tokenizer that never joins text across white space.
+"""Token ids of whole texts by byte-level BPE with word ends, which never joins text across white space.
 
-For such tokenizers the ids of a text are those of its words in a row. Words
+For such a tokenizer the ids of a text are those of its words in a row. Words
 repeat a lot, so each worker looks most of them up in a table of bounded size and
-gives only new words to the tokenizer.
+encodes only new words. Words of common European letters and symbols are split and
+merged here by the tokenizer's own pattern and ranks, which is faster; all others go to
+the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
+from shoplake.llm.text import byte_letters
+
 #: Most words whose ids a worker keeps.
 KEPT_WORDS = 500_000
 
 #: New words are encoded together, this character between them. Words that hold it are encoded alone.
 MARK = "\x1f"
 
+#: How the tokenizer splits a word in lower case.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+#: Words whose lower case, normal form and classes of characters are the same everywhere,
+#: without anything like a special token.
+COMMON = re.compile(r"(?:[!-;=-~¡-ɏ]|<(?!\|))+").fullmatch
+
+#: What keeps a word of ASCII characters from being common.
+_ODD = re.compile(r"[\x00-\x08\x0b-\x1f\x7f]|<\|")
+
+#: Stands for the end of a piece. No common word holds it.
+END = "\0"
+
 _SPACES = re.compile(r"[ \t\n\r]+")
 
 
@@ -31,41 +51,63 @@ class _Codes(dict):
         return code
 
 
+def merger(definition: str) -> tiktoken.Encoding:
+    """Merges pieces that are followed by END. Ids are in the order of merging, so they serve as ranks."""
+    letters, ranks = byte_letters(), {}
+    for token, rank in json.loads(definition)["model"]["vocab"].items():
+        body = token.removesuffix("</w>")
+        ranks[bytes(letters[c] for c in body) + END.encode() * (body != token)] = rank
+    return tiktoken.Encoding("pieces", pat_str=f"[^{END}]*{END}", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokens:
     """Encodes lists of texts into one flat array of ids."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.merger = Tokenizer.from_str(definition), merger(definition)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.codes = _Codes()
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.begin = self.size = np.zeros(0, np.int64)
 
     def _forget_later_half(self) -> None:
         """Keep the words met first: frequent words are among them."""
         kept = len(self.codes) // 2
         self.codes = _Codes(islice(self.codes.items(), kept))
-        self.starts = self.starts[: kept + 1].copy()
+        self.begin, self.size = self.begin[:kept].copy(), self.size[:kept].copy()
+
+    def _ids_of_common(self, words: list[str]) -> np.ndarray:
+        pieces = PIECE.findall(f" {MARK} ".join([*words, ""]).lower())
+        return self.merger.encode_to_numpy(END.join([*pieces, ""]), disallowed_special=())
+
+    def _ids_of_others(self, words: list[str]) -> np.ndarray:
+        line = f" {MARK} ".join([*words, ""])
+        return np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        """Append the ids of new words, which have the highest codes."""
-        plain = [w for w in words if MARK not in w]
-        line = f" {MARK} ".join([*plain, ""])
-        flat = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(flat == self.mark)
-        if len(plain) == len(words):
-            sizes = np.diff(cuts, prepend=-1) - 1
-            flat = np.delete(flat, cuts)
-        else:
-            parts = iter(np.split(flat, cuts + 1))
-            each = [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) if MARK in w
-                    else next(parts)[:-1] for w in words]
-            sizes, flat = np.array([len(e) for e in each]), np.concatenate(each)
-        used = self.starts[-1]
+        """Keep the ids of new words, which have the highest codes."""
+        plain = str.isascii if _ODD.search("\n".join(words)) is None else lambda w: False
+        common = np.array([plain(w) or COMMON(w) is not None for w in words], bool)
+        marked = ~common
+        marked[marked] = [MARK in words[i] for i in np.flatnonzero(marked).tolist()]
+        known, used = len(self.begin), int((self.begin + self.size).max(initial=0))
+        self.begin, self.size = (np.concatenate([x, np.zeros(len(words), np.int64)]) for x in (self.begin, self.size))
+        for chosen, encode in ((common, self._ids_of_common), (~common & ~marked, self._ids_of_others)):
+            flat = encode([w for w, c in zip(words, chosen.tolist()) if c])
+            cuts = np.flatnonzero(flat == self.mark)
+            self._keep(known + np.flatnonzero(chosen), np.delete(flat, cuts), np.diff(cuts, prepend=-1) - 1, used)
+            used += len(flat) - len(cuts)
+        for i in np.flatnonzero(marked).tolist():
+            flat = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32)
+            self._keep(np.array([known + i]), flat, np.array([len(flat)]), used)
+            used += len(flat)
+
+    def _keep(self, codes: np.ndarray, flat: np.ndarray, sizes: np.ndarray, used: int) -> None:
+        """Store the ids of the words with these codes behind those in use."""
         if used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids[:used], np.zeros(used + 2 * len(flat), np.uint32)])
         self.ids[used: used + len(flat)] = flat
-        self.starts = np.concatenate([self.starts, used + np.cumsum(sizes)])
+        self.begin[codes], self.size[codes] = used + np.cumsum(sizes) - sizes, sizes
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text starts in them."""
@@ -81,7 +123,7 @@ class WordTokens:
         if len(self.codes) > known:
             self._learn(list(self.codes)[known:])
         codes = np.concatenate(coded) if coded else np.zeros(0, np.int64)
-        begin, size = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
+        begin, size = self.begin[codes], self.size[codes]
         ends = np.cumsum(size)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - size), size)]
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_words)]).astype(np.int64)]

@@ -27,6 +27,18 @@ def test_ids_of_words_equal_ids_of_whole_texts():
         assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_common_words_are_merged_as_by_the_tokenizer(monkeypatch):
+    draw, letters = random.Random(1), "aeinrstlETASO éèüößñçÀÉÜŒœšİſ'’-_.,;:!?#$%&*+/<=>0123456789µ²½ªŉ"
+    words = ["".join(draw.choices(letters, k=draw.choice([1, 3, 8, 15, 60]))) for _ in range(30_000)]
+    monkeypatch.setattr("shoplake.llm.word_tokens.KEPT_WORDS", 9_000)
+    coder, whole = WordTokens(packing.read_definition()), tokenizer()
+    for part in range(0, len(words), 5_000):
+        texts = words[part: part + 5_000] + words[:100]
+        ids, starts = coder.encode(texts)
+        want = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == want
+
+
 def check_pieces(pieces, sizes, max_tokens):
     """pieces: (doc, start, length, sequence, offset)."""
     by_doc, by_sequence = defaultdict(list), defaultdict(list)

@@ -10,6 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from shoplake.llm import token_alignment
+from shoplake.llm.text import byte_letters
 from tests.llm.rows import ODD, documents, saved
 
 # Made-up texts: other scripts, special tokens, characters that one tokenizer changes, long words without a common cut.
@@ -19,7 +20,7 @@ TEXTS = ["a  b", "  two  ", "<s> x </s><|endoftext|>", "mark ▁ here", "a\x00b\
 
 def plain_tokens(text, first, second):
     """(id, bytes) lists of both tokenizers; none if a tokenizer changes the text."""
-    letters = token_alignment.byte_letters()
+    letters = byte_letters()
     a = first.encode(" " + text, add_special_tokens=False)
     a = [(i, bytes(letters[c] for c in first.id_to_token(i))) for i in a.ids]
     b = [(i, bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode())

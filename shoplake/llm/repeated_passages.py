@@ -332,8 +332,22 @@ def cut_spans(raw: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, raw[done:]]), runs
 
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Add ``kept`` (the bytes that stay), ``n_bytes`` and ``n_spans`` to ``docs``, which needs ``row_key`` and ``text``."""
+def whole_characters(raw: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span widened to the borders of the UTF-8 characters that it cuts."""
+    inside = lambda i: 0 < i < len(raw) and raw[i] & 0xC0 == 0x80
+    while inside(start):
+        start -= 1
+    while inside(end):
+        end += 1
+    return start, end
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_bytes: int = MIN_BYTES,
+                             characters: bool = False) -> DataFrame:
+    """Add ``kept`` (the bytes that stay), ``n_bytes`` and ``n_spans`` to ``docs``, which needs ``row_key`` and ``text``.
+
+    With ``characters``, a character of which a part is repeated goes as a whole, so that ``kept`` is text.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -345,7 +359,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, min_bytes: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             raw = [(t or "").encode() for t in part.column("text").to_pylist()]
-            cut = [cut_spans(r, [(s["start"], s["end"]) for s in found or ()]) for r, found in zip(raw, part.column("spans").to_pylist())]
+            border = whole_characters if characters else lambda _, start, end: (start, end)
+            cut = [cut_spans(r, [border(r, s["start"], s["end"]) for s in found or ()])
+                   for r, found in zip(raw, part.column("spans").to_pylist())]
             added = [pa.array([k for k, _ in cut], pa.binary()), pa.array([len(r) for r in raw], pa.int64()), pa.array([n for _, n in cut], pa.int64())]
             yield pa.RecordBatch.from_arrays([part.column(f).cast(arrow.field(f).type) for f in old] + added, schema=arrow)
 

@@ -1,5 +1,9 @@
 """The pipeline keeps clean documents and acts on planted cases; all texts are made up."""
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import ODD, documents, saved
 from tests.llm.test_quality_classifier import made_up
@@ -35,3 +39,22 @@ def test_odd_rows_pass_through(spark, tmp_path):
     folder = saved(documents(spark, ODD), tmp_path)
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == len({i for i, _ in ODD})
+
+
+def test_columns_of_any_name_and_all_characters_stay(spark, tmp_path):
+    """Replacement characters of a text stay when a passage is cut beside them; odd columns pass through."""
+    draw = random.Random(9)
+    words = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    passage = words(40)
+    texts = [f"{words(30)} \ufffd {words(30)} é{passage}é {words(30)} \ufffd {words(30)}" for _ in range(4)]
+    names = ["spans", "masked_text", "kept", "row_key", "score", "a.b"]
+    docs = documents(spark, enumerate(texts)).select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    folder = saved(docs, tmp_path)
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, folder)
+        assert out.columns == docs.columns
+        for r in out.collect():
+            assert [r[n] for n in names] == [f"{n}{r.doc_id}" for n in names]
+            assert r.text.count("\ufffd") == 2 and r.n_chars == len(r.text)
+            assert (passage in r.text) == (r.doc_id == 0 or name != "repeated passages")

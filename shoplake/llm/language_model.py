@@ -10,7 +10,7 @@ model gives a proper probability to every text, unknown words included.
 * Baum-Welch: each round, all tasks add up the expected counts of their texts,
   Spark sums them over the partitions, and the sums are the next parameters.
   Texts are cut into stretches of ``STRETCH`` tokens for learning, and the first
-  guess is trained on ``SEED_TEXTS`` texts.
+  guess comes from stretches of ``SEED_TEXTS`` texts; ``ROUNDS`` rounds over all texts follow.
 * Scoring uses the exact scaled forward recursion over the whole text. The
   stretches of a long text run side by side, once from each state, and are then
   joined.
@@ -38,8 +38,8 @@ STATES = 8
 OWN_CLASS = 2048
 KNOWN_IN_TASKS = 1 << 17
 STRETCH = 256
-ROUNDS = 4
-SEED_TEXTS, SEED_ROUNDS, SEED_TOKENS = 400, 30, 1024
+ROUNDS = 8
+SEED_TEXTS, SEED_ROUNDS, SEED_TOKENS = 400, 10, 1024
 #: Class of the end token; own classes follow, then those by ending.
 END = 0
 CLASSES = 1 + OWN_CLASS + 256
@@ -205,7 +205,11 @@ def _texts(batches: Iterator[pa.RecordBatch], tokens: int = 400_000) -> Iterator
 
 def train(encoded: DataFrame) -> dict:
     """Baum-Welch over all texts of ``encoded``."""
-    seeds = encoded.orderBy(F.xxhash64("row_key"), "row_key").limit(SEED_TEXTS).select(F.substring("classes", 1, 2 * SEED_TOKENS).alias("classes"))
+    # Keys are drawn first, so that only the drawn texts are sent; a long text gives a stretch from anywhere in it.
+    drawn = encoded.select("row_key").orderBy(F.xxhash64("row_key"), "row_key").limit(SEED_TEXTS)
+    spare = F.greatest(F.lit(0), F.octet_length("classes") / 2 - SEED_TOKENS).cast("int") + 1
+    begin = (1 + 2 * F.pmod(F.xxhash64("row_key", F.lit("begin")), spare)).cast("int")
+    seeds = encoded.join(F.broadcast(drawn), "row_key").orderBy("row_key").select(F.substring(F.col("classes"), begin, F.lit(2 * SEED_TOKENS)).alias("classes"))
     model = first_guess([np.frombuffer(r.classes, "<i2") for r in seeds.collect()])
     for _ in range(ROUNDS):
         shared = encoded.sparkSession.sparkContext.broadcast(model)

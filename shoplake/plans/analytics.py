@@ -48,8 +48,7 @@ def _zero(c) -> F.Column:
 
 def per_order_sales(silver: SilverSet) -> DataFrame:
     """Sold lines reduced to one row per order: lines, units, value, plus the order's columns."""
-    lines = sold_lines(silver)
-    per_order = lines.groupBy("OrderID").agg(
+    per_order = priced_lines(silver.order_items(), silver.products()).groupBy("OrderID").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("units"), F.sum("value").alias("value"))
     return per_order.join(silver.orders(), "OrderID")
 
@@ -179,24 +178,27 @@ def age_band(age) -> F.Column:
 
 
 def age_band_spend(silver: SilverSet) -> DataFrame:
-    """Customers, orders and revenue by the buyer's age band at each order."""
-    orders = per_order_sales(silver)
-    customers = silver.customers().select("CustomerID", "DateOfBirth")
-    joined = orders.join(customers, "CustomerID")
-    band = age_band(completed_years(F.col("DateOfBirth"), F.to_date("OrderDate")))
+    """Customers, orders and revenue by the buyer's age band at each order.
+
+    Orders are summed per customer and day first, so a very busy customer has few rows to join.
+    """
+    days = per_order_sales(silver).groupBy("CustomerID", F.to_date("OrderDate").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("value").alias("value"))
+    joined = days.join(silver.customers().select("CustomerID", "DateOfBirth"), "CustomerID")
+    band = age_band(completed_years(F.col("DateOfBirth"), F.col("day")))
     return joined.groupBy(band.alias("band")).agg(
         F.count_distinct("CustomerID").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("orders").alias("orders"),
         _zero(F.sum("value")).alias("revenue"))
 
 
 def loyalty_tier_spend(silver: SilverSet) -> DataFrame:
     """Customers, orders and revenue per loyalty tier (NULL shown as 'none')."""
-    orders = per_order_sales(silver)
+    buyers = per_order_sales(silver).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").alias("value"))
     tiers = silver.customers().select("CustomerID", F.coalesce("LoyaltyTier", F.lit("none")).alias("tier"))
-    per = orders.join(tiers, "CustomerID").groupBy("tier").agg(
-        F.count_distinct("CustomerID").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
+    per = buyers.join(tiers, "CustomerID").groupBy("tier").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").alias("orders"),
         _zero(F.sum("value")).alias("revenue"))
     return per.withColumn("revenue_per_customer", ratio("revenue", "customers"))
 

@@ -103,7 +103,8 @@ def stream_upsert_silver(lake: Lake, name: str, incoming: str, schema: T.StructT
         if _skip_applied(lake, "silver", name, batch_id):
             return
         build = SilverSet(lambda _: batch).build(name)
-        lake.append(build.quarantine.withColumn("stream_batch", F.lit(batch_id)), "quarantine", name)
+        # A replayed batch replaces its own partition.
+        lake.replace_partitions(build.quarantine.withColumn("stream_batch", F.lit(batch_id)), "quarantine", name, "stream_batch")
         if lake.exists("silver", name):
             merged = upsert(lake.read("silver", name), build.table, [spec.key])
         else:

@@ -66,3 +66,10 @@ def parse_pincode(c: Column | str) -> Column:
 def is_six_digit_pincode(c: Column | str) -> Column:
     """True when the text is exactly six ASCII digits."""
     return _col(c).rlike(r"^[0-9]{6}\z")
+
+
+def convert(c: Column | str, source: str, target: str) -> Column:
+    """A value as another type: text that holds a number ('3.0') fits integers, too; NULL if it cannot be read."""
+    if source == "string" and target in ("tinyint", "smallint", "int", "bigint", "float", "double"):
+        return parse_decimal_text(c, target)
+    return _col(c).try_cast(target)

@@ -27,7 +27,8 @@ from shoplake.operators.resolve import batch_states, resolve_keys, split_valid
 from shoplake.plans.gold import priced_lines, sold_lines
 from shoplake.plans.silver import SilverSet
 from shoplake.schemas import SILVER_SPECS
-from shoplake.session import ensure_utc
+from shoplake.session import ensure_utc, new_run_folder
+from shoplake.sources.lake import Lake
 from shoplake.sources.landing import COMMITTED_AT, VERSION, Landing
 
 # Reference points of the time-based reports (UTC), pinned rather than read
@@ -53,6 +54,44 @@ def per_order_sales(silver: SilverSet) -> DataFrame:
     return per_order.join(silver.orders(), "OrderID")
 
 
+def sales_fact(silver: SilverSet) -> DataFrame:
+    """Every order line once, with what is known of its order, product, customer and vendor.
+
+    Customers and vendors are looked up per order, before the lines join.
+    """
+    returned = silver.returns().select("OrderID").distinct().withColumn("came_back", F.lit(True))
+    orders = silver.orders().select("OrderID", "OrderDate", "CustomerID", "VendorID") \
+        .join(silver.customers().select("CustomerID", "LoyaltyTier"), "CustomerID", "left") \
+        .join(silver.vendors().select("VendorID", "VendorName"), "VendorID", "left")
+    products = silver.products().select(F.col("Product_ID").alias("ProductID"), "Product_Category",
+                                        F.col("Discounted_Price").alias("unit_price"))
+    # An order can be returned without being known, so returns join the lines themselves.
+    return silver.order_items().join(orders, "OrderID", "left").join(returned, "OrderID", "left") \
+        .join(products, "ProductID", "left").select(
+            "OrderItemID", "OrderID", "ProductID", "Quantity", "OrderDate", "CustomerID", "VendorID", "VendorName",
+            "Product_Category", "LoyaltyTier", "unit_price", line_value("Quantity", "unit_price").alias("line_value"),
+            F.coalesce("came_back", F.lit(False)).alias("returned"))
+
+
+def order_invoices(silver: SilverSet) -> DataFrame:
+    """One invoice per order: goods, shipping, discounts and what is left to pay.
+
+    Lines, payments and returns are summed per order first, so none is counted twice.
+    """
+    prices = silver.products().select(F.col("Product_ID").alias("ProductID"), "Discounted_Price")
+    goods = silver.order_items().join(prices, "ProductID", "left").withColumn("value", line_value()).groupBy("OrderID").agg(
+        F.sum("value").alias("value"), F.count_if(F.col("value").isNull()).alias("unpriced"))
+    paid = silver.payments().groupBy("OrderID").agg(F.sum("CouponAmount").alias("coupons"), F.sum("GiftCardAmount").alias("cards"))
+    returned = silver.returns().select("OrderID").distinct().withColumn("came_back", F.lit(True))
+    orders = join_small(silver.orders(), silver.shipping_methods().select("ShippingMethodID", "Cost_Rs"), "ShippingMethodID", "left")
+    money = lambda c: F.coalesce(c, F.lit(0.0))
+    return orders.join(goods, "OrderID", "left").join(paid, "OrderID", "left").join(returned, "OrderID", "left").select(
+        "OrderID", "CustomerID", _zero("value").alias("goods_value"), _zero("unpriced").alias("unpriced_lines"),
+        _zero("Cost_Rs").alias("shipping_cost"), money("coupons").alias("coupon_total"), money("cards").alias("gift_card_total"),
+        (_zero("value") + _zero("Cost_Rs") - money("coupons") - money("cards")).alias("amount_due"),
+        F.coalesce("came_back", F.lit(False)).alias("returned"))
+
+
 # -- sales over time -------------------------------------------------------
 
 def daily_revenue(silver: SilverSet) -> DataFrame:
@@ -674,3 +713,18 @@ def vendor_return_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_at_sale_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product revenue at the price of the time of sale and at today's price."""
     return revenue_at_sale_price(_silver(spark, source_dir))
+
+
+def _stored(spark: SparkSession, source_dir: str, name: str, report) -> DataFrame:
+    """Write a report as a gold table of a new lake and return it."""
+    return Lake(spark, new_run_folder(spark, name)).overwrite(report(_silver(spark, source_dir)), "gold", name)
+
+
+def sales_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table of order lines."""
+    return _stored(spark, source_dir, "sales_fact", sales_fact)
+
+
+def order_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table of invoices."""
+    return _stored(spark, source_dir, "order_invoices", order_invoices)

@@ -23,13 +23,27 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.functions.parsing import convert
 from shoplake.sources import fs
 
 POINTER_DIR = "_pointer"
 
 
+def fitted(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the spelling, order and types that ``schema`` gives its columns; other columns follow.
+
+    Names match in any case. Values that cannot be read as the table's type become NULL.
+    """
+    given = {f.name.lower(): f for f in df.schema.fields}
+    known = [(given.pop(f.name.lower()), f) for f in schema.fields if f.name.lower() in given]
+    cols = [F.col(f"`{g.name}`") if g.dataType == f.dataType else
+            convert(F.col(f"`{g.name}`"), g.dataType.simpleString(), f.dataType.simpleString()) for g, f in known]
+    return df.select(*[c.alias(f.name) for c, (_, f) in zip(cols, known)], *[F.col(f"`{g.name}`") for g in given.values()])
+
+
 class Lake:
     """Named tables in layers (``bronze``, ``silver``, ``gold``, ...)."""
 
@@ -116,6 +130,7 @@ class Lake:
         if ptr is None or ptr["snapshot"] is None:
             self.overwrite(df, layer, name, partition_by=partition_by)
             return
+        df = self._as_stored(df, ptr)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(f"{self.table_dir(layer, name)}/{ptr['snapshot']}"))
         self._widen_schema(layer, name, ptr, df.schema)
@@ -126,9 +141,15 @@ class Lake:
         if ptr is None or ptr["snapshot"] is None:
             self.overwrite(df, layer, name, meta)
             return
+        df = self._as_stored(df, ptr)
         df.write.mode("append").parquet(f"{self.table_dir(layer, name)}/{ptr['snapshot']}")
         self._widen_schema(layer, name, ptr, df.schema, meta)
 
+    @staticmethod
+    def _as_stored(df: DataFrame, ptr: dict) -> DataFrame:
+        """Rows for an existing table, with its column names and types."""
+        return fitted(df, T.StructType.fromJson(ptr["schema"])) if ptr.get("schema") else df
+
     def _widen_schema(self, layer: str, name: str, ptr: dict, schema: T.StructType,
                       meta: dict | None = None) -> None:
         """Record columns added by a write (schema evolution) and new metadata."""

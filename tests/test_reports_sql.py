@@ -53,6 +53,8 @@ MORE = {
     "customer_lifetime_value": analytics.customer_lifetime_value_job,
     "vendor_return_rate": analytics.vendor_return_rate_job,
     "revenue_at_sale_price": analytics.revenue_at_sale_price_job,
+    "sales_fact": analytics.sales_fact_job,
+    "order_invoices": analytics.order_invoices_job,
     "sql_over_silver": sql_access.sql_over_silver_job,
     "customers_as_of": incremental.customers_as_of_job,
 }

@@ -38,7 +38,7 @@ STATES = 8
 OWN_CLASS = 2048
 KNOWN_IN_TASKS = 1 << 17
 STRETCH = 256
-ROUNDS = 8
+ROUNDS = 6
 SEED_TEXTS, SEED_ROUNDS, SEED_TOKENS = 400, 10, 1024
 #: Class of the end token; own classes follow, then those by ending.
 END = 0

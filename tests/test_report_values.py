@@ -10,6 +10,7 @@ from shoplake.operators import quality
 from shoplake.plans import analytics, approx, models, profiling
 from shoplake.plans.silver import SilverSet
 from shoplake.schemas import SPEC_BY_LANDING
+from shoplake.session import new_run_folder
 from shoplake.sources.lake import Lake
 from shoplake.sources.landing import LANDING_TABLES, Landing
 
@@ -105,6 +106,22 @@ def test_return_risk_deals_orders_alike_every_time(spark, sf0001):
     assert (one.label == one.index.isin(returned)).all()
 
 
+@pytest.mark.parametrize("report", [models.return_risk_model])
+def test_orders_are_read_once_however_often_their_features_are_used(spark, sf0001, report):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    silver = SilverSet.from_landing(Landing(spark, sf0001))
+    orders = Lake(spark, new_run_folder(spark, "orders")).overwrite(silver.orders(), "silver", "orders")
+    tables = {n: silver.table(n) for n in ("order_items", "products", "payments", "customers", "returns")}
+    assert report(Given(orders=orders.mapInArrow(count, orders.schema), **tables)).count()
+    assert 0 < read.value <= orders.count()
+
+
 def test_appended_columns_take_the_stored_types(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.append(spark.createDataFrame([(1, "a")], "Id int, Name string"), "bronze", "t")

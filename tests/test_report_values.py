@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import quality
+from shoplake.operators.ranking import count_better
 from shoplake.plans import analytics, approx, models, profiling
 from shoplake.plans.silver import SilverSet
 from shoplake.schemas import SPEC_BY_LANDING
@@ -106,7 +107,7 @@ def test_return_risk_deals_orders_alike_every_time(spark, sf0001):
     assert (one.label == one.index.isin(returned)).all()
 
 
-@pytest.mark.parametrize("report", [models.return_risk_model])
+@pytest.mark.parametrize("report", [models.return_risk_model, analytics.customer_rfm_scores])
 def test_orders_are_read_once_however_often_their_features_are_used(spark, sf0001, report):
     read = spark.sparkContext.accumulator(0)
 
@@ -122,6 +123,15 @@ def test_orders_are_read_once_however_often_their_features_are_used(spark, sf000
     assert 0 < read.value <= orders.count()
 
 
+def test_better_values_are_counted_across_ranges(spark):
+    values = [None, 3, 1, 3, None, 2, 9, *range(100, 400)]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    for higher in (True, False):
+        known = [v for v in values if v is not None]
+        want = {v: sum((x > v) if higher else (x < v) for x in known) for v in known} | {None: len(known)}
+        assert dict(map(tuple, count_better(df, "v", higher).collect())) == want
+
+
 def test_appended_columns_take_the_stored_types(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.append(spark.createDataFrame([(1, "a")], "Id int, Name string"), "bronze", "t")

@@ -107,7 +107,7 @@ def test_return_risk_deals_orders_alike_every_time(spark, sf0001):
     assert (one.label == one.index.isin(returned)).all()
 
 
-@pytest.mark.parametrize("report", [models.return_risk_model, analytics.customer_rfm_scores])
+@pytest.mark.parametrize("report", [models.return_risk_model, analytics.customer_rfm_scores, models.customer_segments_kmeans])
 def test_orders_are_read_once_however_often_their_features_are_used(spark, sf0001, report):
     read = spark.sparkContext.accumulator(0)
 

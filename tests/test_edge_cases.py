@@ -229,7 +229,12 @@ def test_line_ids_repeated_in_a_batch_lose_that_batch(spark):
         ("I2", "O1", "P2", 1, "f1", 1, T1), ("I2", "O1", "P3", 1, "f1", 1, T1),
     ], "OrderItemID string, OrderID string, ProductID string, Quantity int, _source_file string, "
        "_commit_version bigint, _commit_timestamp timestamp")
-    assert sorted(tuple(r) for r in build_current(raw, spec).table.collect()) == [("I1", "O1", "P1", 1)]
+    table = build_current(raw, spec).table
+    assert sorted(tuple(r) for r in table.collect()) == [("I1", "O1", "P1", 1)]
+    # Lines are dealt out by their id, never by their whole content.
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(OrderItemID" in plan
+    assert not [x for x in plan.splitlines() if "hashpartitioning" in x and "Quantity" in x]
 
 
 def test_change_rows_turn_before_into_after(spark):

@@ -164,6 +164,7 @@ def stream_hourly_revenue(lake: Lake, incoming: str, schema: T.StructType,
     def write(changed: DataFrame, batch_id: int) -> None:
         if _skip_applied(lake, "streams", "hourly_revenue", batch_id):
             return
+        changed = lake.overwrite(changed, "staging", "changed_hours")
         if lake.exists("streams", "hourly_revenue"):
             merged = upsert(lake.read("streams", "hourly_revenue"), changed, ["window_start"], check_unique=False)
         else:
@@ -206,7 +207,9 @@ def stream_city_order_totals(lake: Lake, incoming: str, schema: T.StructType, or
     def write(batch: DataFrame, batch_id: int) -> None:
         if _skip_applied(lake, "streams", "city_totals", batch_id):
             return
-        rows = _sold(batch, orders, products).join(places, "CustomerID")
+        # Stored, since each use of a micro-batch would run its query and restore its state again.
+        rows = lake.overwrite(_sold(batch, orders, products).join(places, "CustomerID").select(
+            "State", "City", "OrderID", "CustomerID", "value"), "staging", "city_lines")
         new_orders = seen_new(rows, "city_orders", "OrderID", batch_id)
         new_customers = seen_new(rows, "city_customers", "CustomerID", batch_id)
         keys = ["State", "City"]
@@ -220,6 +223,7 @@ def stream_city_order_totals(lake: Lake, incoming: str, schema: T.StructType, or
                                               zero.alias("orders"), F.lit(1).cast("bigint").alias("customers")))
             .groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in CITY_TOTALS])
         )
+        delta = lake.overwrite(delta, "staging", "city_delta")
         if lake.exists("streams", "city_totals"):
             merged = merge_accumulate(lake.read("streams", "city_totals"), delta, keys, add=CITY_TOTALS,
                                       keep=[], replace=[], null_safe=True)

@@ -81,12 +81,3 @@ def version_history(states: DataFrame, key: str, columns: list[str]) -> DataFram
         F.col(COMMITTED_AT).alias("valid_from"),
         F.lead(COMMITTED_AT).over(w2).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
-
-
-def first_seen(df: DataFrame, key: str) -> DataFrame:
-    """(key, first_version, first_committed_at): the batch where a key first appears."""
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(VERSION).alias("first_version"), F.min(COMMITTED_AT).alias("first_committed_at"))
-    )

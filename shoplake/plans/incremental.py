@@ -175,22 +175,28 @@ class OverlaySilver(SilverSet):
         return self._overrides[name] if name in self._overrides else self._base.table(name)
 
 
-def first_inserted_since(raw: DataFrame, silver_table: DataFrame, key: str, cutoff: str,
-                         after_version: int = -1) -> DataFrame:
+def first_inserted_since(silver: SilverSet, name: str, cutoff: str, after_version: int = -1) -> DataFrame:
     """Current silver rows whose key first appeared in a batch committed at or
-    after ``cutoff`` and later than batch ``after_version``."""
-    new_keys = chg.first_seen(raw, key).filter(
-        (F.col("first_committed_at") >= F.to_timestamp(F.lit(cutoff))) & (F.col("first_version") > after_version))
-    return silver_table.join(new_keys.select(key), key, "left_semi")
+    after ``cutoff`` and later than batch ``after_version``.
+
+    All landing rows of such a key are in those batches, so only their rows are
+    resolved; of the earlier ones, nothing but the keys is read.
+    """
+    key, raw, at = SILVER_SPECS[name].key, silver.raw(name), F.to_timestamp(F.lit(cutoff))
+    since, before = F.col(COMMITTED_AT) >= at, F.col(COMMITTED_AT) < at
+    # Rows without a commit time can be current, but do not make a key a new one.
+    recent = raw.filter((since | F.col(COMMITTED_AT).isNull()) & (F.col(VERSION) > after_version))
+    table = build_current(recent, SILVER_SPECS[name]).table
+    return table.join(raw.filter(before | (F.col(VERSION) <= after_version)).select(key), key, "left_anti").join(
+        recent.filter(since).select(key), key, "left_semi")
 
 
 def regional_delta(silver: SilverSet, cutoff: str = SILVER_CUTOFF, after_version: int = -1) -> DataFrame:
     """The regional report over orders and lines first inserted at or after the
     cut-off (current rows), with full products, addresses, returns and vendors.
     Batches up to ``after_version`` are left out."""
-    orders = first_inserted_since(silver.raw("orders"), silver.orders(), "OrderID", cutoff, after_version)
-    items = first_inserted_since(silver.raw("order_items"), silver.order_items(), "OrderItemID", cutoff, after_version)
-    return regional_analysis(OverlaySilver(silver, {"orders": orders, "order_items": items}))
+    return regional_analysis(OverlaySilver(silver, {
+        name: first_inserted_since(silver, name, cutoff, after_version) for name in ("orders", "order_items")}))
 
 
 def regional_delta_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -114,3 +114,15 @@ def test_nightly_run_reruns_cleanly(spark, sf0001):
     full = SilverSet.from_landing(landing)
     for name in inc.INCREMENTAL_TABLES:
         assert same(BatchLake(lake).silver().table(name), full.table(name)), name
+
+
+def test_new_orders_are_found_without_resolving_earlier_rows(spark, sf0001):
+    silver = SilverSet.from_landing(Landing(spark, sf0001))
+    raw = silver.raw("orders")
+    early = raw.filter(F.col("_commit_timestamp") < F.to_timestamp(F.lit(inc.SILVER_CUTOFF))).select("OrderID")
+    new = inc.first_inserted_since(silver, "orders", inc.SILVER_CUTOFF)
+    want = silver.orders().join(early, "OrderID", "left_anti")
+    assert sorted(map(str, new.collect())) == sorted(map(str, want.collect())) and new.count()
+    whole = [line for line in new._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "FileScan" in line and "VendorID" in line]
+    assert whole and all("GreaterThanOrEqual(_commit_time" in line for line in whole)

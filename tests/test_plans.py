@@ -49,3 +49,10 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf0001):
     daily = analytics.daily_revenue(SilverSet.from_landing(Landing(spark, sf0001)))
     text = daily._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<OrderItemID:string,OrderID:string,ProductID:string,Quantity:int," in text
+
+
+@pytest.mark.parametrize("name, first_column", [("vendor_analysis", "OrderItemID")])
+def test_report_reads_its_largest_table_once(spark, sf0001, name, first_column):
+    df = BUILDERS[name](SilverSet.from_landing(Landing(spark, sf0001)))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"FileScan parquet [{first_column}#") == 1, plan

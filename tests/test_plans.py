@@ -51,7 +51,7 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf0001):
     assert "ReadSchema: struct<OrderItemID:string,OrderID:string,ProductID:string,Quantity:int," in text
 
 
-@pytest.mark.parametrize("name, first_column", [("vendor_analysis", "OrderItemID")])
+@pytest.mark.parametrize("name, first_column", [("vendor_analysis", "OrderItemID"), ("customer_analysis", "OrderID")])
 def test_report_reads_its_largest_table_once(spark, sf0001, name, first_column):
     df = BUILDERS[name](SilverSet.from_landing(Landing(spark, sf0001)))
     plan = df._jdf.queryExecution().executedPlan().toString()
